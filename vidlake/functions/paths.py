@@ -14,6 +14,11 @@ def decode_uri_path(path: Column | str) -> Column:
     return F.try_url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
 
 
+def uri_path(path: Column | str) -> Column:
+    """The decoded path part of a file URI (scheme and authority removed)."""
+    return F.regexp_replace(decode_uri_path(path), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+
+
 def decode_object_key(key: Column | str) -> Column:
     """Decode a URL-encoded object key: '+' is a space, %XX a UTF-8 byte; null if malformed."""
     return F.try_url_decode(_col(key))

@@ -20,9 +20,10 @@ def explode_items(df: DataFrame, column: str = "items", alias: str = "item",
     return df.select(*keep, F.explode(column).alias(alias))
 
 
-def project_category_fields(df: DataFrame, item: str = "item") -> DataFrame:
+def project_category_fields(df: DataFrame, item: str = "item", keep: Sequence[str] = ()) -> DataFrame:
     """The six category columns lifted from an item struct, named after their leaves."""
     return df.select(
+        *keep,
         F.col(f"{item}.etag").alias("etag"),
         F.col(f"{item}.id").alias("id"),
         F.col(f"{item}.kind").alias("kind"),

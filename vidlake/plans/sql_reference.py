@@ -1,0 +1,18 @@
+"""DuckDB reference SQL for the queries, read from the .sql files beside the plans.
+
+Each file is named after the query it states and reads the landed-object
+tables as views named trending_rows, stat_files, category_docs, object_events.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def load() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ALL = load()

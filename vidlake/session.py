@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -41,25 +42,18 @@ def build_session(master: str | None = None, app_name: str = "vidlake",
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a local one only when unset.
+    """Return the session's checkpoint folder, creating a local one only when none is named.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; the local
     fallback exists for single-machine runs and tests.
     """
-    found = checkpoint_dir(spark)
-    if not found:
-        found = tempfile.mkdtemp(prefix="vidlake-ckpt-")
-    spark.sparkContext.setCheckpointDir(found)
-    return spark.sparkContext.getCheckpointDir() or found
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    named = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="vidlake-ckpt-")
+    spark.sparkContext.setCheckpointDir(named)
+    return spark.sparkContext.getCheckpointDir() or named
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -24,6 +24,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return filesystem(spark, path).makeQualified(p).toUri().toString()
 
 
+def path_part(spark: SparkSession, path: str) -> str:
+    """The decoded path component of a qualified path, as ``uri_path`` gives for scanned files."""
+    p = hadoop_path(spark, path)
+    return str(filesystem(spark, path).makeQualified(p).toUri().getPath())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(hadoop_path(spark, path)))
 
