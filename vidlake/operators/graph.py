@@ -46,16 +46,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
-             damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 500) -> DataFrame:
+             damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 500,
+             steps_per_check: int = 5) -> DataFrame:
     """Weighted PageRank on an undirected graph given as one row per edge.
 
     score(t) = (1 - d) / N + d * sum over neighbours u of score(u) * w(u, t) / W(u),
-    iterated until no score changes by more than ``tolerance`` relative.
+    iterated until no score changes by more than ``tolerance`` relative. Several
+    power steps run per convergence check, and intermediate scores are cached
+    with a reliable checkpoint every few rounds to keep lineage short.
     """
     both = undirected(edges, src, dst, weight)
-    out_w = both.groupBy("src").agg(F.sum("w").alias("W"))
+    out_w = both.groupBy("src").agg(F.sum("w").alias("w_total"))
     trans = (both.join(out_w, "src")
-             .select("src", "dst", (F.col("w") / F.col("W")).alias("p"))
+             .select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
              .checkpoint())
     nodes = trans.select(F.col("src").alias("node")).distinct().checkpoint()
     n = nodes.count()
@@ -63,16 +66,26 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str =
         return nodes.withColumn("score", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        contrib = (trans.join(scores.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.sum(F.col("p") * F.col("score")).alias("s")))
-        new = (scores.join(contrib, "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("score"),
-                       F.col("score").alias("old"))
-               .checkpoint())
+
+    def step(current: DataFrame) -> DataFrame:
+        # Every node has at least one edge, so every node receives a contribution.
+        return (trans.join(current.withColumnRenamed("node", "src"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("score"))).alias("score")))
+
+    done = 0
+    rounds = 0
+    while done < max_iterations:
+        current = scores
+        for _ in range(steps_per_check - 1):
+            current = step(current)
+        new = step(current).join(current.withColumnRenamed("score", "old"), "node")
+        rounds += 1
+        new = new.checkpoint() if rounds % 4 == 0 else new.cache()
         worst = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+        scores.unpersist()
         scores = new.select("node", "score")
+        done += steps_per_check
         if worst is None or worst <= tolerance:
             break
     return scores

@@ -305,3 +305,36 @@ def channel_category_mix(spark: SparkSession, tables: str) -> DataFrame:
         F.max("n").alias("top_n"))
         .select("channel_key", "videos", "categories", "top_category_id",
                 (F.col("top_n") / F.col("videos")).alias("top_share")))
+
+
+def popularity_pairs(vdl: DataFrame) -> DataFrame:
+    """Per (video_id, region): peak views target and first-day features."""
+    first = F.min_by(F.struct("likes", "comment_count", "title", "tags", "category_id", "published_at",
+                              "views", "dislikes", "comments_disabled", "ratings_disabled",
+                              "channel_title"), "trending_day")
+    per = vdl.groupBy("video_id", "region").agg(
+        F.max("views").alias("peak_views"), F.min("trending_day").alias("first_day"),
+        first.alias("f"), F.count(F.lit(1)).alias("days"))
+    return per.select(
+        "video_id", "region", "first_day", "days", F.col("f.*"),
+        F.log1p("peak_views").alias("target"),
+        F.datediff("first_day", F.to_date("f.published_at")).alias("days_to_trend"))
+
+
+def popularity_factors(spark: SparkSession, tables: str) -> DataFrame:
+    """Per category, correlation of peak views with early engagement, speed, title length, tag count."""
+    from vidlake.functions.text import nfc
+    pairs = popularity_pairs(video_day_rows(spark, tables))
+    feats = pairs.select(
+        "category_id", "target",
+        F.log1p("likes").alias("likes_1"), F.log1p("comment_count").alias("comments_1"),
+        F.col("days_to_trend").cast("double").alias("days_to_trend"),
+        F.char_length(nfc("title")).cast("double").alias("title_len"),
+        F.size("tags").cast("double").alias("tag_count"))
+    complete = feats.dropna()
+    n = F.count(F.lit(1))
+    corr = lambda c: F.when(n >= 3, F.corr("target", c))
+    return complete.groupBy("category_id").agg(
+        n.alias("n"), corr("likes_1").alias("corr_likes"), corr("comments_1").alias("corr_comments"),
+        corr("days_to_trend").alias("corr_days_to_trend"), corr("title_len").alias("corr_title_len"),
+        corr("tag_count").alias("corr_tag_count"))

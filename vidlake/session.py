@@ -34,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "vidlake",
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master and master.startswith("local"):
+        settings.setdefault("spark.driver.memory", "8g")
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
