@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck, duck_rows, rows_of
-from vidlake.plans import categories, lines, notifications, quality, trending
+from vidlake.plans import categories, joins, lines, notifications, quality, trending
 from vidlake.plans.reference_sql import SQL
 
 QUERIES = {
@@ -15,6 +15,8 @@ QUERIES = {
     "file_load_audit": quality.file_load_audit,
     "late_line_audit": quality.late_line_audit,
     "category_dimension": categories.category_dimension,
+    "category_title_conflicts": categories.category_title_conflicts,
+    "unmatched_category_ids": joins.unmatched_category_ids,
     "parse_object_events": notifications.parse_object_events,
     "landing_latency": notifications.landing_latency,
     "notification_reconcile": notifications.notification_reconcile,

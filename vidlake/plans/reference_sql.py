@@ -332,4 +332,27 @@ WITH {_DOCS},
       AND regexp_matches(json_extract_string(it, '$.id'), '^[0-9]+$'))
 SELECT country, id_value, id_text, title, assignable, channelid, source_key FROM keyed WHERE rn = 1"""
 
+SQL["category_title_conflicts"] = SQL["category_dimension"].replace(
+    "SELECT country, id_value, id_text, title, assignable, channelid, source_key FROM keyed WHERE rn = 1",
+    """, dim AS (SELECT country, id_value, title FROM keyed WHERE rn = 1 AND title IS NOT NULL)
+SELECT id_value, list_sort(list(DISTINCT title)) AS titles, count(DISTINCT country) AS countries,
+       list_sort(list(DISTINCT country)) AS documents
+FROM dim GROUP BY id_value HAVING count(DISTINCT title) >= 2""")
+
+_CATEGORY_IDS = f"""
+  cat_ids AS (
+    SELECT DISTINCT json_extract_string(body, '$.items[' || pos || '].id') AS id
+    FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT))) AS pos FROM ok))"""
+
+SQL["unmatched_category_ids"] = _with(f"""
+, cur AS (SELECT file_path, arg_max(body, (landed_at, doc_id)) AS body
+          FROM category_docs WHERE starts_with(file_path, '{_REF}') AND ends_with(file_path, '.json')
+          GROUP BY file_path),
+  ok AS (SELECT * FROM cur WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+{_CATEGORY_IDS},
+  clean AS (SELECT * FROM lines WHERE {_PRESENT})
+SELECT region, category_id, count(*) AS lines, count(DISTINCT video_id) AS videos
+FROM clean WHERE category_id NOT IN (SELECT id FROM cat_ids WHERE id IS NOT NULL)
+GROUP BY region, category_id""")
+
 ALL = SQL
