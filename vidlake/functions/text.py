@@ -6,11 +6,16 @@ helpers run as vectorized pandas UDFs; everything around them stays in the JVM.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, functions as F, types as T
 
+# Ship this module's functions by value so Python workers need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _nfc_key(value):
     if value is None:
