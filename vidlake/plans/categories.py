@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidlake.functions.paths import file_name
+from vidlake.functions.paths import file_name, uri_path
 from vidlake.layout import CATEGORY_COLUMNS, DOCUMENT_SCHEMA, LANDING, Landing
 from vidlake.operators.transforms import drop_columns, explode_items, project_category_fields
 from vidlake.sources import files as rd
@@ -65,9 +65,9 @@ def read_named_documents(spark: SparkSession, root: str, keys: Sequence[str]) ->
     keys = list(dict.fromkeys(keys))
     paths = [f"{root.rstrip('/')}/{k}" for k in keys]
     docs = rd.read_json_objects(spark, paths, DOCUMENT_SCHEMA)
-    uri_to_key = spark.createDataFrame(
-        [(rd.fs.qualified_uri(spark, p), k) for p, k in zip(paths, keys)], "source_file string, object_key string")
-    return (docs.join(F.broadcast(uri_to_key), "source_file")
+    path_to_key = spark.createDataFrame(
+        [(rd.fs.path_part(spark, p), k) for p, k in zip(paths, keys)], "file string, object_key string")
+    return (docs.withColumn("file", uri_path("source_file")).join(F.broadcast(path_to_key), "file")
             .select("object_key", "kind", "etag", F.size("items").alias("item_count"))
             .withColumn("item_count", F.when(F.col("item_count") >= 0, F.col("item_count")).cast("int")))
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from vidlake.functions.paths import uri_path
 from vidlake.layout import LANDING, Landing
 from vidlake.operators.transforms import flatten_structs
 from vidlake.plans.notifications import event_records
@@ -46,9 +47,9 @@ def document_validity(spark: SparkSession, root: str, keys: list[str]) -> DataFr
     if not existing:
         return known.withColumn("ok", F.lit(False))
     uri_key = spark.createDataFrame(
-        [(fs.qualified_uri(spark, f"{root.rstrip('/')}/{k}"), k) for k in existing], "uri string, key string")
-    bodies = (spark.read.option("wholetext", "true").text([f"{root.rstrip('/')}/{k}" for k in existing])
-              .select(F.col("_metadata.file_path").alias("uri"),
+        [(fs.path_part(spark, f"{root.rstrip('/')}/{k}"), k) for k in existing], "uri string, key string")
+    bodies = (spark.read.text([f"{root.rstrip('/')}/{k}" for k in existing], wholetext=True)
+              .select(uri_path("_metadata.file_path").alias("uri"),
                       F.json_object_keys("value").isNotNull().alias("ok")))
     valid = bodies.join(F.broadcast(uri_key), "uri").select("key", "ok")
     return known.join(valid, "key", "left").select("key", F.coalesce("ok", F.lit(False)).alias("ok"))
