@@ -4,7 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidlake.sources import fs
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+# Tables smaller than this are left as they are; splitting them costs more than it saves.
+SPREAD_MIN_BYTES = 4 << 20
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``.
+
+    A table stored as fewer splits than the cluster has cores (for example one
+    large row group) is spread round-robin over the cores once after the scan,
+    so validation and partial aggregation run in parallel. A table that
+    already has enough splits, as any large table does, is returned as scanned.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    size = sum(length for _, length in fs.list_files(spark, path)) if fs.exists(spark, path) else 0
+    return df.repartition(cores) if size >= SPREAD_MIN_BYTES else df
