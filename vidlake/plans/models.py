@@ -51,19 +51,31 @@ def near_duplicate_pairs(titles: DataFrame, threshold: float = 0.7, bands: int =
     1 - (1 - J^rows)^bands (about 0.99 at J = 0.7 with the defaults), while
     dissimilar titles rarely share a bucket. Every candidate is then checked
     with its exact Jaccard similarity, so every reported pair is a true pair.
+    Videos with identical word sets are paired directly (similarity 1).
     """
-    sets = (titles.select("video_id", title_words(F.col("title")).alias("words"))
+    sets = (titles.select("video_id", F.array_sort(title_words(F.col("title"))).alias("words"))
             .where(F.size("words") >= min_words))
-    banded = sets.select("video_id", "words", F.posexplode(minhash_bands(F.col("words"), bands, rows))
-                         .alias("band", "bucket"))
+    # Identical word sets are hashed once: LSH runs on one representative per distinct set.
+    groups = sets.groupBy("words").agg(F.min("video_id").alias("rep"))
+    members = sets.join(groups, "words").select("video_id", "rep")
+    banded = groups.select("rep", "words", F.posexplode(minhash_bands(F.col("words"), bands, rows))
+                           .alias("band", "bucket"))
     a, b = banded.alias("a"), banded.alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.video_id") < F.col("b.video_id")))
-            .select(F.col("a.video_id").alias("video_a"), F.col("b.video_id").alias("video_b"),
+                   & (F.col("a.rep") < F.col("b.rep")))
+            .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b"),
                     F.col("a.words").alias("wa"), F.col("b.words").alias("wb"))
-            .dropDuplicates(["video_a", "video_b"]))
+            .dropDuplicates(["rep_a", "rep_b"]))
     jac = (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).cast("double")
-    return cand.select("video_a", "video_b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    similar = cand.select("rep_a", "rep_b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    ma, mb = members.alias("ma"), members.alias("mb")
+    across = (similar.join(ma, F.col("ma.rep") == F.col("rep_a")).join(mb, F.col("mb.rep") == F.col("rep_b"))
+              .select(F.least("ma.video_id", "mb.video_id").alias("video_a"),
+                      F.greatest("ma.video_id", "mb.video_id").alias("video_b"), "jaccard"))
+    within = (ma.join(mb, (F.col("ma.rep") == F.col("mb.rep")) & (F.col("ma.video_id") < F.col("mb.video_id")))
+              .select(F.col("ma.video_id").alias("video_a"), F.col("mb.video_id").alias("video_b"),
+                      F.lit(1.0).alias("jaccard")))
+    return across.unionByName(within)
 
 
 def near_duplicate_titles(spark: SparkSession, tables: str, threshold: float = 0.7) -> DataFrame:
