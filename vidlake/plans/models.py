@@ -10,7 +10,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vidlake.functions.text import normalized_key
@@ -108,7 +108,7 @@ def category_classifier(spark: SparkSession, tables: str) -> DataFrame:
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\w]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
-        LogisticRegression(maxIter=40, regParam=0.002, elasticNetParam=0.0, family="multinomial"),
+        LogisticRegression(maxIter=20, regParam=0.002, elasticNetParam=0.0, family="multinomial"),
     ]).fit(train)
     return (model.transform(test)
             .select("video_id", F.col("prediction").cast("int").alias("predicted"), F.col("actual").cast("int")))
@@ -139,15 +139,17 @@ def popularity_features(pairs: DataFrame) -> DataFrame:
 def popularity_model(spark: SparkSession, tables: str) -> DataFrame:
     """Predict ln(1 + peak views) of each held-out (video, region) from its first trending day.
 
-    Gradient-boosted trees over the first-day counters, flags, category,
-    timing and text-length features.
+    A regularized linear regression over standardized first-day features:
+    log counters (views, likes, dislikes, comments), flags, category, days to
+    trend, upload hour, title length and tag count.
     """
     pairs = popularity_pairs(video_day_rows(spark, tables)).where(F.col("target").isNotNull())
     data = popularity_features(pairs).fillna(0.0, NUMERIC_FEATURES)
     train, test = data.where(~is_test()), data.where(is_test())
     model = Pipeline(stages=[
-        VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features"),
-        GBTRegressor(labelCol="actual", featuresCol="features", maxIter=60, maxDepth=5, stepSize=0.1, seed=7),
+        VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+        LinearRegression(labelCol="actual", featuresCol="features", regParam=0.01),
     ]).fit(train)
     return model.transform(test).select("video_id", "region", F.col("prediction").alias("predicted"), "actual")
 
