@@ -41,10 +41,12 @@ def test_connected_components_match_union_find(spark):
     assert comp == {v: find(v) for v in parent}
 
 
-def test_pagerank_matches_power_iteration(spark):
+@pytest.mark.parametrize("local_edges", [500_000, 0, 6])
+def test_pagerank_matches_power_iteration(spark, local_edges):
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "d", 1.0), ("e", "f", 1.0)]
     got = {r["node"]: r["score"] for r in pagerank(
-        spark.createDataFrame(edges, "src string, dst string, w double"), "src", "dst", "w").collect()}
+        spark.createDataFrame(edges, "src string, dst string, w double"), "src", "dst", "w",
+        local_edges=local_edges).collect()}
     nodes = sorted({n for e in edges for n in e[:2]})
     idx = {n: i for i, n in enumerate(nodes)}
     w = np.zeros((len(nodes), len(nodes)))

@@ -61,3 +61,12 @@ def test_approx_distinct_videos_within_bounds(spark, sf001):
         got_lines, got = est[k]
         assert got_lines == lines_exact
         assert abs(got - distinct) <= max(2, 0.05 * distinct)
+
+
+def test_dates_are_utc_whatever_the_session_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = rows_of(trending.time_to_trend(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == duck_rows(duck(sf001), SQL["time_to_trend"])

@@ -45,25 +45,73 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     return labels.withColumnRenamed("label", "component")
 
 
+def _component_pagerank(total_nodes: int, damping: float, tolerance: float):
+    """A pandas function solving PageRank inside one connected component.
+
+    For a component of n nodes in a graph of N nodes, the global scores are
+    n / N times the component's own PageRank, because the equations of
+    different components do not interact.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes, idx = np.unique(np.concatenate([pdf["src"].to_numpy(), pdf["dst"].to_numpy()]),
+                               return_inverse=True)
+        n = len(nodes)
+        src, dst = idx[:len(pdf)], idx[len(pdf):]
+        w = pdf["w"].to_numpy(dtype=float)
+        out = np.bincount(src, weights=w, minlength=n)
+        p = w / out[src]
+        x = np.full(n, 1.0 / n)
+        for _ in range(100000):
+            nxt = (1.0 - damping) / n + damping * np.bincount(dst, weights=p * x[src], minlength=n)
+            done = np.max(np.abs(nxt - x) / nxt) <= tolerance * 1e-3
+            x = nxt
+            if done:
+                break
+        return pd.DataFrame({"node": nodes, "score": x * (n / total_nodes)})
+
+    return solve
+
+
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "w",
              damping: float = 0.85, tolerance: float = 1e-9, max_iterations: int = 500,
-             steps_per_check: int = 5) -> DataFrame:
+             steps_per_check: int = 5, local_edges: int = 500_000) -> DataFrame:
     """Weighted PageRank on an undirected graph given as one row per edge.
 
-    score(t) = (1 - d) / N + d * sum over neighbours u of score(u) * w(u, t) / W(u),
-    iterated until no score changes by more than ``tolerance`` relative. Several
-    power steps run per convergence check, and intermediate scores are cached
-    with a reliable checkpoint every few rounds to keep lineage short.
+    Components with at most ``local_edges`` directed edges are solved inside
+    one task each (numpy power iteration over that component only); larger
+    components are iterated across the cluster. Both give the exact fixed
+    point of the same equations.
     """
-    both = undirected(edges, src, dst, weight)
+    both = undirected(edges, src, dst, weight).checkpoint()
+    comp = connected_components(edges, src, dst).checkpoint()
+    total = comp.count()
+    if total == 0:
+        return comp.select("node", F.lit(0.0).alias("score"))
+    tagged = both.join(comp.withColumnRenamed("node", "src"), "src")
+    sizes = tagged.groupBy("component").agg(F.count(F.lit(1)).alias("edges"))
+    small = sizes.where(F.col("edges") <= local_edges).select("component")
+    local = (tagged.join(small, "component").select("component", "src", "dst", F.col("w").cast("double"))
+             .groupBy("component")
+             .applyInPandas(_component_pagerank(total, damping, tolerance), "node string, score double"))
+    large_edges = tagged.join(small, "component", "left_anti").select("src", "dst", "w")
+    if large_edges.limit(1).count() == 0:
+        return local
+    spread = _distributed_pagerank(large_edges, total, damping, tolerance, max_iterations, steps_per_check)
+    return local.unionByName(spread)
+
+
+def _distributed_pagerank(both: DataFrame, total: int, damping: float, tolerance: float,
+                          max_iterations: int, steps_per_check: int) -> DataFrame:
+    """PageRank iterated across the cluster on the given directed edge list (both directions)."""
     out_w = both.groupBy("src").agg(F.sum("w").alias("w_total"))
     trans = (both.join(out_w, "src")
              .select("src", "dst", (F.col("w") / F.col("w_total")).alias("p"))
              .checkpoint())
     nodes = trans.select(F.col("src").alias("node")).distinct().checkpoint()
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("score", F.lit(0.0))
+    n = total
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
 

@@ -44,6 +44,12 @@ def build_session(master: str | None = None, app_name: str = "vidlake",
     return spark
 
 
+def pin_utc(spark: SparkSession) -> None:
+    """Compute dates and instants in UTC, as every landing time and trending day is defined."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when none is named.
 

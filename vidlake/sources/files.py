@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vidlake.layout import DOCUMENT_SCHEMA, STAT_COLUMNS
+from vidlake.session import pin_utc
 from vidlake.sources import fs
 
 # A value no CSV field holds; used as the null marker so that an empty quoted
@@ -41,6 +42,7 @@ def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
     Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI),
     ``block_start`` and ``record_id``; header lines are still included.
     """
+    pin_utc(spark)
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
     reader = reader.option("recursiveFileLookup", "true")
@@ -94,6 +96,7 @@ def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | N
     With ``schema=None`` the nested schema is inferred from all documents. In
     PERMISSIVE mode a broken document gives a row of nulls; FAILFAST raises.
     """
+    pin_utc(spark)
     reader = spark.read.option("multiLine", "true").option("mode", mode)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")

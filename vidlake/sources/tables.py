@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vidlake.session import pin_utc
 from vidlake.sources import fs
 
 # Tables smaller than this are left as they are; splitting them costs more than it saves.
@@ -18,6 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     so validation and partial aggregation run in parallel. A table that
     already has enough splits, as any large table does, is returned as scanned.
     """
+    pin_utc(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
     if not spread:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from vidlake.functions.paths import decode_object_key
 from vidlake.layout import EVENT_PAYLOAD_SCHEMA
 from vidlake.plans.notifications import payload_is_valid
-from vidlake.streaming.landing import run_available
+from vidlake.streaming.landing import run_available, with_utc
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -65,7 +65,7 @@ def event_driven_ingest(spark: SparkSession, source: str, target: str, quarantin
     combines the contributions (min, sum, max), which is exact because a
     message is counted only in the batch that first saw it.
     """
-    stream = spark.readStream.schema(EVENT_SCHEMA).parquet(source)
+    stream = with_utc(spark).readStream.schema(EVENT_SCHEMA).parquet(source)
     messages_path = checkpoint.rstrip("/") + "/messages"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
