@@ -37,6 +37,8 @@ QUERIES = {
     "removed_videos": trending.removed_videos,
     "weekly_new_videos": trending.weekly_new_videos,
     "retention_curve": trending.retention_curve,
+    "category_region_affinity": trending.category_region_affinity,
+    "title_script_mix": trending.title_script_mix,
 }
 
 EXACT = sorted(n for n in QUERIES if n in SQL)

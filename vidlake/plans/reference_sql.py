@@ -355,4 +355,31 @@ SELECT region, category_id, count(*) AS lines, count(DISTINCT video_id) AS video
 FROM clean WHERE category_id NOT IN (SELECT id FROM cat_ids WHERE id IS NOT NULL)
 GROUP BY region, category_id""")
 
+SQL["category_region_affinity"] = _with("""
+    , pairs AS (SELECT DISTINCT video_id, region, category_id FROM vdl),
+    per AS (SELECT region, category_id, count(*) AS videos FROM pairs GROUP BY ALL),
+    rt AS (SELECT region, count(*) AS region_videos FROM pairs GROUP BY region),
+    ct AS (SELECT category_id, count(*) AS category_videos FROM pairs GROUP BY category_id)
+    SELECT per.region, per.category_id, videos, videos / region_videos AS share_in_region,
+           category_videos / (SELECT count(*) FROM pairs) AS share_overall,
+           (videos / region_videos) / (category_videos / (SELECT count(*) FROM pairs)) AS lift
+    FROM per JOIN rt USING (region) JOIN ct USING (category_id)""")
+
+_SCRIPT_RE = [("latin", "\\p{Latin}"), ("cyrillic", "\\p{Cyrillic}"), ("devanagari", "\\p{Devanagari}"),
+              ("hangul", "\\p{Hangul}"), ("kana", "[\\p{Hiragana}\\p{Katakana}]"), ("han", "\\p{Han}")]
+
+SQL["title_script_mix"] = _with("""
+    , latest AS (SELECT video_id, region, CAST(date_trunc('month', trending_day) AS DATE) AS month,
+                        arg_max(title, trending_day) AS title
+                 FROM vdl WHERE title IS NOT NULL GROUP BY ALL),
+    counts AS (SELECT region, month, """ + ", ".join(
+        f"len(regexp_extract_all(title, '{p}')) AS {n}" for n, p in _SCRIPT_RE) + """ FROM latest),
+    lab AS (SELECT region, month, CASE """ + " ".join(
+        f"WHEN {n} > 0 AND {n} >= greatest({', '.join(m for m, _ in _SCRIPT_RE)})"
+        + (f" AND {n} > greatest({', '.join(m for m, _ in _SCRIPT_RE[:i])})" if i else "")
+        + f" THEN '{n}'" for i, (n, _) in enumerate(_SCRIPT_RE)) + """ ELSE 'other' END AS script FROM counts)
+    SELECT region, month, script, count(*) AS videos,
+           count(*) / sum(count(*)) OVER (PARTITION BY region, month) AS share
+    FROM lab GROUP BY region, month, script""")
+
 ALL = SQL

@@ -338,3 +338,72 @@ def popularity_factors(spark: SparkSession, tables: str) -> DataFrame:
         n.alias("n"), corr("likes_1").alias("corr_likes"), corr("comments_1").alias("corr_comments"),
         corr("days_to_trend").alias("corr_days_to_trend"), corr("title_len").alias("corr_title_len"),
         corr("tag_count").alias("corr_tag_count"))
+
+
+def channel_growth_weekly(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct trending videos per channel, region and week, with the change from its previous week.
+
+    ``prev_videos`` is the channel's count in the calendar week before (0 when
+    it had none), so rising and fading channels stand out.
+    """
+    vdl = video_day_rows(spark, tables).where(F.col("channel_title").isNotNull())
+    weekly = (vdl.select("region", normalized_key("channel_title").alias("channel_key"),
+                         _week_start("trending_day").alias("week_start"), "video_id")
+              .groupBy("region", "channel_key", "week_start")
+              .agg(F.count_distinct("video_id").alias("videos")))
+    prev = weekly.select("region", "channel_key", F.date_add("week_start", 7).alias("week_start"),
+                         F.col("videos").alias("prev_videos"))
+    return (weekly.join(prev, ["region", "channel_key", "week_start"], "left").fillna(0, ["prev_videos"])
+            .select("region", "channel_key", "week_start", "videos", "prev_videos",
+                    (F.col("videos") - F.col("prev_videos")).alias("change")))
+
+
+def category_region_affinity(spark: SparkSession, tables: str) -> DataFrame:
+    """How much more (or less) a category trends in a region than across all regions.
+
+    share_in_region is the category's share of the region's distinct videos,
+    share_overall its share of all distinct (video, region) pairs; lift is
+    their ratio.
+    """
+    pairs = video_day_rows(spark, tables).select("video_id", "region", "category_id").distinct()
+    per = pairs.groupBy("region", "category_id").agg(F.count(F.lit(1)).alias("videos"))
+    # One row per region: the grand total is a window over this small table, not a cross join.
+    region_tot = (pairs.groupBy("region").agg(F.count(F.lit(1)).alias("region_videos"))
+                  .withColumn("all_videos", F.sum("region_videos").over(Window.partitionBy())))
+    cat_tot = pairs.groupBy("category_id").agg(F.count(F.lit(1)).alias("category_videos"))
+    out = per.join(region_tot, "region").join(cat_tot, "category_id")
+    return out.select(
+        "region", "category_id", "videos",
+        (F.col("videos") / F.col("region_videos")).alias("share_in_region"),
+        (F.col("category_videos") / F.col("all_videos")).alias("share_overall"),
+        ((F.col("videos") / F.col("region_videos")) /
+         (F.col("category_videos") / F.col("all_videos"))).alias("lift"))
+
+
+# Writing systems told apart in titles, as Java regular-expression script classes.
+SCRIPTS = {
+    "latin": r"\p{IsLatin}", "cyrillic": r"\p{IsCyrillic}", "devanagari": r"\p{IsDevanagari}",
+    "hangul": r"\p{IsHangul}", "kana": r"[\p{IsHiragana}\p{IsKatakana}]", "han": r"\p{IsHan}",
+}
+
+
+def title_script_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of trending videos per title writing system, by region and month.
+
+    A title's script is the one with most letters in it (ties: the first in
+    SCRIPTS order); titles without letters of these scripts count as 'other'.
+    Each (video, region, month) counts once, with its latest title that month.
+    """
+    vdl = video_day_rows(spark, tables).where(F.col("title").isNotNull())
+    latest = (vdl.groupBy("video_id", "region", F.trunc("trending_day", "month").alias("month"))
+              .agg(F.max_by("title", "trending_day").alias("title")))
+    counts = [F.regexp_count("title", F.lit(p)).alias(n) for n, p in SCRIPTS.items()]
+    scored = latest.select("region", "month", *counts)
+    best = F.greatest(*[F.struct(F.col(n).alias("c"), F.lit(-i).alias("o"), F.lit(n).alias("s"))
+                        for i, n in enumerate(SCRIPTS)])
+    labelled = scored.select("region", "month",
+                             F.when(best["c"] > 0, best["s"]).otherwise(F.lit("other")).alias("script"))
+    per = labelled.groupBy("region", "month", "script").agg(F.count(F.lit(1)).alias("videos"))
+    tot = labelled.groupBy("region", "month").agg(F.count(F.lit(1)).alias("all_videos"))
+    return per.join(tot, ["region", "month"]).select(
+        "region", "month", "script", "videos", (F.col("videos") / F.col("all_videos")).alias("share"))
