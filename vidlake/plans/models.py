@@ -129,7 +129,7 @@ def popularity_features(pairs: DataFrame) -> DataFrame:
         F.log1p(F.coalesce("comment_count", F.lit(0))).alias("log_comments"),
         F.coalesce(F.col("days_to_trend"), F.lit(-1)).cast("double").alias("days_to_trend"),
         F.char_length(F.coalesce("title", F.lit(""))).cast("double").alias("title_len"),
-        F.coalesce(F.size("tags"), F.lit(0)).cast("double").alias("tag_count"),
+        F.when(F.col("tags").isNotNull(), F.size("tags")).otherwise(0).cast("double").alias("tag_count"),
         F.coalesce(F.col("category_id"), F.lit(-1)).cast("double").alias("category"),
         F.col("comments_disabled").cast("double").alias("comments_off"),
         F.col("ratings_disabled").cast("double").alias("ratings_off"),

@@ -382,4 +382,22 @@ SQL["title_script_mix"] = _with("""
            count(*) / sum(count(*)) OVER (PARTITION BY region, month) AS share
     FROM lab GROUP BY region, month, script""")
 
+SQL["popularity_factors"] = _with("""
+    , firsts AS (SELECT *, row_number() OVER (PARTITION BY video_id, region ORDER BY trending_day) AS rn FROM vdl),
+    peaks AS (SELECT video_id, region, max(views) AS peak FROM vdl GROUP BY ALL),
+    f AS (SELECT firsts.category_id, ln(1 + peaks.peak) AS target, ln(1 + likes) AS likes_1,
+                 ln(1 + comment_count) AS comments_1,
+                 CAST(trending_day - CAST(published_at AS DATE) AS DOUBLE) AS days_to_trend,
+                 CAST(length(nfc_normalize(title)) AS DOUBLE) AS title_len, CAST(len(tags) AS DOUBLE) AS tag_count
+          FROM firsts JOIN peaks USING (video_id, region) WHERE rn = 1),
+    c AS (SELECT * FROM f WHERE target IS NOT NULL AND likes_1 IS NOT NULL AND comments_1 IS NOT NULL
+            AND days_to_trend IS NOT NULL AND title_len IS NOT NULL AND tag_count IS NOT NULL)
+    SELECT category_id, count(*) AS n,
+      CASE WHEN count(*) >= 3 THEN corr(target, likes_1) END AS corr_likes,
+      CASE WHEN count(*) >= 3 THEN corr(target, comments_1) END AS corr_comments,
+      CASE WHEN count(*) >= 3 THEN corr(target, days_to_trend) END AS corr_days_to_trend,
+      CASE WHEN count(*) >= 3 THEN corr(target, title_len) END AS corr_title_len,
+      CASE WHEN count(*) >= 3 THEN corr(target, tag_count) END AS corr_tag_count
+    FROM c GROUP BY category_id""")
+
 ALL = SQL

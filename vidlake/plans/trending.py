@@ -330,7 +330,7 @@ def popularity_factors(spark: SparkSession, tables: str) -> DataFrame:
         F.log1p("likes").alias("likes_1"), F.log1p("comment_count").alias("comments_1"),
         F.col("days_to_trend").cast("double").alias("days_to_trend"),
         F.char_length(nfc("title")).cast("double").alias("title_len"),
-        F.size("tags").cast("double").alias("tag_count"))
+        F.when(F.col("tags").isNotNull(), F.size("tags")).cast("double").alias("tag_count"))
     complete = feats.dropna()
     n = F.count(F.lit(1))
     corr = lambda c: F.when(n >= 3, F.corr("target", c))
