@@ -11,7 +11,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 # Ship this module's functions by value so Python workers need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,6 +51,18 @@ def nfc(text: Column | str) -> Column:
     return _nfc_udf(c)
 
 
+def with_normalized_key(df: DataFrame, column: str, key: str) -> DataFrame:
+    """Add ``key``, the normalized form of ``column``, computing it once per distinct value.
+
+    Distinct raw spellings are far fewer than rows (channel names, tags), so
+    only those go through Python; the keys join back on the raw text, by
+    broadcast when adaptive execution measures the key table as small.
+    """
+    keys = (df.select(column).where(F.col(column).isNotNull()).distinct()
+            .select(column, normalized_key(column).alias(key)))
+    return df.join(keys, column, "left")
+
+
 def tag_key(tag: Column) -> Column:
     """A tag as compared across videos: NFC, trimmed, case-folded."""
     return normalized_key(tag)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from vidlake.functions.text import normalized_key
+from vidlake.functions.text import normalized_key, with_normalized_key
 from vidlake.layout import REGION_CODES
 from vidlake.operators.quantiles import exact_quantile
 from vidlake.plans.lines import lines_from_tables, typed_lines, video_day_rows
@@ -129,7 +129,7 @@ def category_share_daily(spark: SparkSession, tables: str) -> DataFrame:
 def channel_leaderboard(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
     """Top channels per region by distinct trending videos."""
     vdl = video_day_rows(spark, tables).where(F.col("channel_title").isNotNull())
-    keyed = vdl.withColumn("channel_key", normalized_key("channel_title"))
+    keyed = with_normalized_key(vdl, "channel_title", "channel_key")
     per = keyed.groupBy("region", "channel_key").agg(
         F.count_distinct("video_id").alias("videos"), F.count(F.lit(1)).alias("video_days"))
     w = Window.partitionBy("region").orderBy(F.col("videos").desc(), F.col("video_days").desc(),
@@ -295,7 +295,7 @@ def retention_curve(spark: SparkSession, tables: str, max_k: int = 14) -> DataFr
 def channel_category_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Which categories each channel's trending videos fall in and its main-category share."""
     latest = latest_line_per_video(video_day_rows(spark, tables)).where(F.col("channel_title").isNotNull())
-    vids = latest.select("video_id", normalized_key("channel_title").alias("channel_key"), "category_id")
+    vids = with_normalized_key(latest, "channel_title", "channel_key").select("video_id", "channel_key", "category_id")
     per_cat = vids.groupBy("channel_key", "category_id").agg(F.count(F.lit(1)).alias("n"))
     top_order = F.struct(F.col("n"), F.lit(0) - F.coalesce(F.col("category_id"), F.lit(-1)))
     return (per_cat.groupBy("channel_key").agg(
@@ -347,8 +347,8 @@ def channel_growth_weekly(spark: SparkSession, tables: str) -> DataFrame:
     it had none), so rising and fading channels stand out.
     """
     vdl = video_day_rows(spark, tables).where(F.col("channel_title").isNotNull())
-    weekly = (vdl.select("region", normalized_key("channel_title").alias("channel_key"),
-                         _week_start("trending_day").alias("week_start"), "video_id")
+    weekly = (with_normalized_key(vdl, "channel_title", "channel_key")
+              .select("region", "channel_key", _week_start("trending_day").alias("week_start"), "video_id")
               .groupBy("region", "channel_key", "week_start")
               .agg(F.count_distinct("video_id").alias("videos")))
     prev = weekly.select("region", "channel_key", F.date_add("week_start", 7).alias("week_start"),
