@@ -27,7 +27,8 @@ def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
 
     Same definition as SQL ``percentile``/``quantile_cont``: position
     (n - 1) * q between the closest ranks. Nulls are ignored; a group with no
-    value gets no row.
+    value gets no row. The input is read more than once (range sampling,
+    counts, ranks), so pass a materialized frame when it is costly to compute.
     """
     keys = list(keys)
     spark = df.sparkSession

@@ -60,7 +60,7 @@ def landing_latency(spark: SparkSession, tables: str) -> DataFrame:
     land = landings(spark, tables)
     delays = land.join(first_notices(spark, tables), "object_key", "left").select(
         F.to_date("landed_at").alias("landing_day"),
-        ((F.unix_micros("first_received_at") - F.unix_micros("landed_at")) / 1e6).alias("delay_s"))
+        ((F.unix_micros("first_received_at") - F.unix_micros("landed_at")) / 1e6).alias("delay_s")).checkpoint()
     base = delays.groupBy("landing_day").agg(
         F.count(F.lit(1)).alias("objects"), F.count("delay_s").alias("notified"),
         F.max("delay_s").alias("max_delay_s"))

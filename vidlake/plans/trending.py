@@ -189,7 +189,8 @@ def disabled_features_effect(spark: SparkSession, tables: str) -> DataFrame:
         F.max_by(F.struct("comments_disabled", "ratings_disabled"), "trending_day").alias("f"),
         F.max("views").alias("peak_views"),
         F.count(F.lit(1)).alias("days"))
-    pairs = pairs.select("f.comments_disabled", "f.ratings_disabled", "peak_views", "days")
+    # One row per (video, region): materialized once, read by the counts and the exact median.
+    pairs = pairs.select("f.comments_disabled", "f.ratings_disabled", "peak_views", "days").checkpoint()
     keys = ["comments_disabled", "ratings_disabled"]
     base = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("pairs"), F.avg("days").alias("avg_days"))
     med = exact_quantile(pairs, keys, "peak_views", 0.5, "median_peak_views")
@@ -202,7 +203,7 @@ def publish_hour_profile(spark: SparkSession, tables: str) -> DataFrame:
     ttt = time_to_trend_rows(video_day_rows(spark, tables))
     slots = ttt.select("region",
                        (F.weekday("published_at") + 1).alias("weekday"),
-                       F.hour("published_at").alias("hour"), "days_to_trend")
+                       F.hour("published_at").alias("hour"), "days_to_trend").checkpoint()
     keys = ["region", "weekday", "hour"]
     base = slots.groupBy(*keys).agg(F.count(F.lit(1)).alias("videos"))
     med = exact_quantile(slots, keys, "days_to_trend", 0.5, "median_days_to_trend")
