@@ -95,18 +95,21 @@ def classifier_features(videos: DataFrame) -> DataFrame:
                          F.concat_ws(" ", text, channel, F.concat(F.lit("region_"), F.col("region"))).alias("text"))
 
 
-def category_classifier(spark: SparkSession, tables: str) -> DataFrame:
+def category_classifier(spark: SparkSession, tables: str, num_features: int = 1 << 12) -> DataFrame:
     """Predict each held-out video's category from its title, tags, description, channel and region.
 
-    TF-IDF of the words (channel and region as tokens of their own) feeding a
-    multinomial logistic regression trained on the other videos.
+    TF-IDF of the words (channel and region as tokens of their own) hashed
+    into ``num_features`` buckets, feeding a multinomial logistic regression
+    trained on the other videos. The model holds num_features x classes
+    coefficients (plus the optimizer's history) on the driver, which is what
+    bounds ``num_features``.
     """
     videos = latest_line_per_video(video_day_rows(spark, tables)).where(F.col("category_id").isNotNull())
     data = classifier_features(videos).withColumn("label", F.col("actual").cast("double"))
     train, test = data.where(~is_test()), data.where(is_test())
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\w]+", toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=1),
         LogisticRegression(maxIter=20, regParam=0.002, elasticNetParam=0.0, family="multinomial"),
     ]).fit(train)
