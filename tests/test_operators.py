@@ -41,6 +41,15 @@ def test_connected_components_match_union_find(spark):
     assert comp == {v: find(v) for v in parent}
 
 
+def test_connected_components_on_a_long_chain_and_a_star(spark):
+    chain = [(f"n{i:04d}", f"n{i + 1:04d}") for i in range(300)]
+    star = [("z", f"s{i}") for i in range(50)]
+    comp = {r["node"]: r["component"] for r in connected_components(
+        spark.createDataFrame(chain + star, "src string, dst string")).collect()}
+    assert all(comp[f"n{i:04d}"] == "n0000" for i in range(301))
+    assert all(comp[f"s{i}"] == "s0" for i in range(50)) and comp["z"] == "s0"
+
+
 @pytest.mark.parametrize("local_edges", [500_000, 0, 6])
 def test_pagerank_matches_power_iteration(spark, local_edges):
     edges = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("c", "d", 1.0), ("e", "f", 1.0)]

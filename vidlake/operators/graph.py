@@ -1,9 +1,9 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each iteration is one join and one aggregation over the edges; the state is
+Each round is a few joins and aggregations over the edges; the state is
 checkpointed to the shared checkpoint folder so lineage stays short and a lost
-executor recomputes at most one iteration. The driver only sees one number
-per iteration (how much changed).
+executor recomputes at most one round. The driver only sees a few numbers per
+round (convergence tests).
 """
 
 from __future__ import annotations
@@ -21,28 +21,48 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str
     return edges.select(*cols).unionByName(edges.select(*rev))
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-attached to the smallest node of its closed neighbourhood."""
+    both = undirected(edges, "a", "b").select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return (both.join(low, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are attached to the smallest of them."""
+    both = undirected(edges, "a", "b").select(F.col("src").alias("u"), F.col("dst").alias("v"))
+    lower = both.where(F.col("v") < F.col("u"))
+    low = lower.groupBy("u").agg(F.min("v").alias("m"))
+    moved = lower.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    own = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(own).where(F.col("a") != F.col("b")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 1000) -> DataFrame:
+                         max_rounds: int = 1000) -> DataFrame:
     """(node, component) with component the smallest node id reachable from the node.
 
-    Min-label propagation: each node repeatedly takes the smallest label among
-    itself and its neighbours until no label changes.
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) converge in O(log^2 n) rounds
+    whatever the diameter. The fixed point is a set of stars: every edge
+    points from a node to its component's smallest node, each node has at most
+    one such edge and no centre has one, which is tested exactly each round.
+    Only two counts per round reach the driver.
     """
-    both = undirected(edges, src, dst).checkpoint()
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.min("dst"), F.first("src")).alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        incoming = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                    .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("nb")))
-        updated = (labels.join(incoming, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nb", "label")).alias("label"),
-                           (F.coalesce("nb", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
-        changed = updated.where("changed").count()
-        labels = updated.select("node", "label")
-        if changed == 0:
+    nodes = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
+             .where(F.col("node").isNotNull()).distinct().checkpoint())
+    current = (edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+               .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    for _ in range(max_rounds):
+        current = _small_star(_large_star(current)).checkpoint()
+        centres_with_edges = current.join(current.select(F.col("a").alias("b")).distinct(), "b").limit(1).count()
+        repeated_sources = current.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
+        if centres_with_edges == 0 and repeated_sources == 0:
             break
-    return labels.withColumnRenamed("label", "component")
+    pointed = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return (nodes.join(pointed, "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
 
 
 def _component_pagerank(total_nodes: int, damping: float, tolerance: float):
