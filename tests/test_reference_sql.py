@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duck, duck_rows, rows_of
 from vidlake.plans import categories, joins, lines, notifications, quality, trending
-from vidlake.plans.reference_sql import SQL
+from vidlake.plans.reference_sql import EXACT_FOR_APPROXIMATE, SQL
 
 QUERIES = {
     "typed_statistics": lines.typed_statistics,
@@ -17,6 +17,8 @@ QUERIES = {
     "category_dimension": categories.category_dimension,
     "category_title_conflicts": categories.category_title_conflicts,
     "unmatched_category_ids": joins.unmatched_category_ids,
+    "regional_category_join": joins.regional_category_join,
+    "redelivered_files": quality.redelivered_files,
     "parse_object_events": notifications.parse_object_events,
     "landing_latency": notifications.landing_latency,
     "notification_reconcile": notifications.notification_reconcile,
@@ -58,7 +60,8 @@ def test_matches_reference_sql(spark, name, scale):
 def test_approx_distinct_videos_within_bounds(spark, sf001):
     est = {(r["region"], r["month"]): (r["lines"], r["est_videos"])
            for r in trending.approx_distinct_videos(spark, sf001).collect()}
-    exact = {(r[0], r[1]): (r[2], r[3]) for r in duck(sf001).execute(SQL["approx_distinct_videos"]).fetchall()}
+    exact = {(r[0], r[1]): (r[2], r[3])
+             for r in duck(sf001).execute(EXACT_FOR_APPROXIMATE["approx_distinct_videos"]).fetchall()}
     assert est.keys() == exact.keys()
     for k, (lines_exact, distinct) in exact.items():
         got_lines, got = est[k]

@@ -250,10 +250,6 @@ SQL = {
           (SELECT count(*) FROM p JOIN vdl v USING (video_id, region)
            WHERE p.cat = c.cat AND v.trending_day = p.f + CAST(ks.k AS INTEGER)) / c.pairs AS share
         FROM cats c, ks"""),
-    "approx_distinct_videos": _with("""
-        SELECT region, CAST(date_trunc('month', trending_day) AS DATE) AS month, count(*) AS lines,
-               count(DISTINCT video_id) AS est_videos
-        FROM typed GROUP BY ALL"""),
     "parse_object_events": """
         WITH ok AS (
           SELECT message_id, received_at, payload FROM object_events
@@ -332,6 +328,31 @@ WITH {_DOCS},
       AND regexp_matches(json_extract_string(it, '$.id'), '^[0-9]+$'))
 SELECT country, id_value, id_text, title, assignable, channelid, source_key FROM keyed WHERE rn = 1"""
 
+_DIM_KEYED = SQL["category_dimension"][len("WITH "):SQL["category_dimension"].index(
+    "SELECT country, id_value, id_text, title, assignable, channelid, source_key FROM keyed WHERE rn = 1")]
+
+SQL["regional_category_join"] = _with(f"""
+, {_DIM_KEYED.strip()},
+  dim AS (SELECT country, id_value, title, assignable, channelid FROM keyed WHERE rn = 1),
+  clean AS (SELECT {_CLEAN_COLS} FROM lines WHERE {_PRESENT})
+SELECT clean.*, dim.title AS category_title, dim.assignable, dim.channelid
+FROM clean LEFT JOIN dim
+  ON dim.country = lower(clean.region)
+ AND dim.id_value = CASE WHEN regexp_matches(clean.category_id, '^[0-9]+$') THEN TRY_CAST(clean.category_id AS INTEGER) END""")
+
+SQL["redelivered_files"] = f"""
+WITH files AS (SELECT file_id, file_path, header, landed_at FROM stat_files),
+content AS (
+  SELECT f.file_id, count(*) AS lines,
+         list([""" + ", ".join(f"CASE WHEN list_contains(f.header, '{c}') THEN r.{c} END" for c in STAT_COLUMNS) + """]
+              ORDER BY """ + ", ".join(f"CASE WHEN list_contains(f.header, '{c}') THEN r.{c} END NULLS FIRST" for c in STAT_COLUMNS) + """) AS body
+  FROM trending_rows r JOIN files f USING (file_id) GROUP BY f.file_id),
+ranked AS (
+  SELECT c.file_id, f.file_path, c.lines,
+         first_value(c.file_id) OVER (PARTITION BY c.body ORDER BY f.landed_at, c.file_id) AS original_file_id
+  FROM content c JOIN files f USING (file_id))
+SELECT file_id, file_path, original_file_id, lines FROM ranked WHERE file_id <> original_file_id"""
+
 SQL["category_title_conflicts"] = SQL["category_dimension"].replace(
     "SELECT country, id_value, id_text, title, assignable, channelid, source_key FROM keyed WHERE rn = 1",
     """, dim AS (SELECT country, id_value, title FROM keyed WHERE rn = 1 AND title IS NOT NULL)
@@ -400,4 +421,12 @@ SQL["popularity_factors"] = _with("""
       CASE WHEN count(*) >= 3 THEN corr(target, tag_count) END AS corr_tag_count
     FROM c GROUP BY category_id""")
 
+# Exact answers behind approximate queries: the estimates are checked against them within stated bounds.
+EXACT_FOR_APPROXIMATE = {
+    "approx_distinct_videos": _with("""
+        SELECT region, CAST(date_trunc('month', trending_day) AS DATE) AS month, count(*) AS lines,
+               count(DISTINCT video_id) AS est_videos
+        FROM typed GROUP BY ALL"""),
+}
+
 ALL = SQL
