@@ -15,6 +15,8 @@ from vidlake.functions.parse import (counter, flag, instant, is_counter, is_digi
                                      tag_list, trending_day, empty_to_null)
 from vidlake.functions.paths import first_folder_value, strip_prefix
 from vidlake.layout import LANDING, STAT_COLUMNS, Landing
+from vidlake.session import scratch_folder
+from vidlake.sources import sinks
 from vidlake.sources.tables import read_table
 
 
@@ -114,13 +116,13 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
                     F.array(*[F.col(c) for c in STAT_COLUMNS]).alias("raw_values")))
 
 
-def typed_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """Validated statistics lines with typed columns, traceable to file and line."""
+def typed_statistics_frame(spark: SparkSession, tables: str) -> DataFrame:
+    """Validated statistics lines with typed columns, computed without writing."""
     return typed_lines(lines_from_tables(spark, tables))
 
 
-def quarantine_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Statistics lines set aside by validation, each with the first rule it breaks."""
+def quarantine_frame(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines set aside by validation, computed without writing."""
     return quarantined_lines(lines_from_tables(spark, tables))
 
 
@@ -132,10 +134,35 @@ def validate_statistics(spark: SparkSession, tables: str, typed_path: str, quara
     """
     judged = with_reason(lines_from_tables(spark, tables)).checkpoint()
     typed = judged.where(F.col("reason").isNull()).select(*typed_columns())
-    typed.write.mode("overwrite").partitionBy("region").parquet(typed_path)
+    sinks.write_partitioned(typed, typed_path, "region", mode="overwrite", dynamic=False)
     quarantined_lines(judged.drop("reason")).write.mode("overwrite").parquet(quarantine_path)
 
 
+def _validated(spark: SparkSession, tables: str, typed_path: str | None, quarantine_path: str | None):
+    typed_path = typed_path or scratch_folder(spark, "typed")
+    quarantine_path = quarantine_path or scratch_folder(spark, "quarantine")
+    validate_statistics(spark, tables, typed_path, quarantine_path)
+    return typed_path, quarantine_path
+
+
+def typed_statistics(spark: SparkSession, tables: str, typed_path: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """Validate every landed line, write the typed table and the quarantine, return the typed table.
+
+    Without paths, both tables go to fresh folders below the shared checkpoint folder.
+    """
+    typed_path, _ = _validated(spark, tables, typed_path, quarantine_path)
+    schema = typed_statistics_frame(spark, tables).schema
+    return spark.read.schema(schema).parquet(typed_path).select(*TYPED_COLUMNS)
+
+
+def quarantine_lines(spark: SparkSession, tables: str, typed_path: str | None = None,
+                     quarantine_path: str | None = None) -> DataFrame:
+    """Validate every landed line, write both tables, return the quarantine with the first broken rule."""
+    _, quarantine_path = _validated(spark, tables, typed_path, quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
 def latest_per_video_day(typed: DataFrame) -> DataFrame:
     """One row per (video_id, region, trending_day): the line of the latest-landed file wins.
 
