@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.session import pin_utc
@@ -10,22 +13,30 @@ from vidlake.sources import fs
 # Tables smaller than this are left as they are; splitting them costs more than it saves.
 SPREAD_MIN_BYTES = 4 << 20
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _bytes(setting: str) -> int:
+    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", setting)
+    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1) if m else 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
-    A table stored as fewer splits than the cluster has cores (for example one
-    large row group) is spread round-robin over the cores once after the scan,
-    so validation and partial aggregation run in parallel. A table that
-    already has enough splits, as any large table does, is returned as scanned.
+    A table whose files give fewer scan splits than the cluster has cores (for
+    example one large file) is spread round-robin over the cores once after
+    the scan, so validation and partial aggregation run in parallel. A table
+    stored as many files or large ones, as any large table is, is returned as
+    scanned, with no extra shuffle.
     """
     pin_utc(spark)
     path = f"{folder.rstrip('/')}/{name}.parquet"
     df = spark.read.parquet(path)
     if not spread:
         return df
+    sizes = [length for _, length in fs.list_files(spark, path)]
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    splits = sum(max(1, math.ceil(s / split)) for s in sizes)
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    size = sum(length for _, length in fs.list_files(spark, path)) if fs.exists(spark, path) else 0
-    return df.repartition(cores) if size >= SPREAD_MIN_BYTES else df
+    return df.repartition(cores) if sum(sizes) >= SPREAD_MIN_BYTES and splits < cores else df
