@@ -78,3 +78,29 @@ def test_flatten_structs_keeps_unforeseen_leaves(spark, tmp_path):
     assert {"snippet.localized.title", "snippet.localized.language", "snippet.channelId", "id"} <= set(flat.columns)
     rows = {r["id"]: r["snippet.localized.title"] for r in flat.collect()}
     assert rows == {"1": "U", "2": None}
+
+
+def test_event_runs_overwrite_append_and_failures(spark, tmp_path):
+    import datetime as dt
+    from vidlake.plans.events import categories_on_event
+    root = str(tmp_path / "objects")
+    prefix = "dev/trending/raw_statistics_reference_data"
+    docs(f"{root}/{prefix}")
+
+    def note(message_id, minute, keys):
+        # Made-up notifications for the test.
+        records = [{"eventName": "ObjectCreated:Put", "s3": {"bucket": {"name": "b"},
+                    "object": {"key": f"{prefix}/{k}".replace("=", "%3D")}}} for k in keys]
+        return (message_id, dt.datetime(2021, 1, 1, 0, minute), json.dumps({"Records": records}))
+
+    events = spark.createDataFrame([note("m1", 1, ["A_category_id.json"]),
+                                    note("m2", 2, ["B_category_id.json", "E_category_id.json"]),
+                                    note("m3", 3, ["missing.json"])],
+                                   "message_id string, received_at timestamp, payload string")
+    target = str(tmp_path / "table")
+    result = categories_on_event(spark, events, root, target)
+    assert result.message_id == "m1" and result.files
+    assert sorted(r["message_id"] for r in result.failed.collect()) == ["m2", "m3"]
+    assert sorted(r["title"] for r in spark.read.parquet(target).collect()) == ["One", "Two"]
+    appended = categories_on_event(spark, events, root, str(tmp_path / "log"), mode="append")
+    assert appended.message_id == "m1" and len(appended.files) >= 1

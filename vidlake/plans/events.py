@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from vidlake.functions.paths import uri_path
 from vidlake.layout import LANDING, Landing
@@ -23,6 +23,11 @@ from vidlake.sources import fs
 # Item leaves renamed to their last segment after flattening.
 ITEM_RENAMES = {"snippet.channelId": "channelId", "snippet.title": "title", "snippet.assignable": "assignable"}
 LEADING_COLUMNS = ["etag", "id", "kind", "channelId", "title", "assignable"]
+EMPTY_RUN_SCHEMA = "etag string, id string, kind string, channelId string, title string, assignable boolean"
+
+
+def fs_files(spark: SparkSession, folder: str) -> list[str]:
+    return [p for p, _ in fs.list_files(spark, folder)]
 
 
 @dataclass
@@ -58,6 +63,9 @@ def document_validity(spark: SparkSession, root: str, keys: list[str]) -> DataFr
 def flatten_named_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Items of the named documents with every leaf as a dotted column (schema inferred)."""
     docs = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(paths)
+    if "items" not in docs.columns or not isinstance(docs.schema["items"].dataType, T.ArrayType) \
+            or not isinstance(docs.schema["items"].dataType.elementType, T.StructType):
+        return spark.createDataFrame([], EMPTY_RUN_SCHEMA)
     items = docs.select(F.explode("items").alias("item")).select("item.*")
     flat = flatten_structs(items)
     flat = flat.withColumnsRenamed({k: v for k, v in ITEM_RENAMES.items() if k in flat.columns})
@@ -91,7 +99,8 @@ def categories_on_event(spark: SparkSession, events: DataFrame, root: str, targe
         chosen = [(r["message_id"], r["keys"]) for r in good.orderBy("received_at", "message_id").collect()]
     written: list[str] = []
     for message_id, run_keys in chosen:
+        before = set(fs_files(spark, target))
         out = flatten_named_documents(spark, [f"{root.rstrip('/')}/{k}" for k in run_keys])
         out.write.mode(mode).parquet(target)
-        written = sorted(spark.read.parquet(target).inputFiles())
+        written = sorted(set(fs_files(spark, target)) - before if mode == "append" else fs_files(spark, target))
     return EventRunResult(files=written, message_id=chosen[-1][0] if chosen else None, failed=failed)
