@@ -110,3 +110,31 @@ def test_backfill_skips_finished_days(spark, tmp_path):
     stamp = {f: os.path.getmtime(os.path.join(target, part, f)) for f in os.listdir(os.path.join(target, part))}
     snapshot.snapshot_backfill(spark, tables, target, "2021-08-01", "2021-08-03")
     assert {f: os.path.getmtime(os.path.join(target, part, f)) for f in os.listdir(os.path.join(target, part))} == stamp
+
+
+def test_alerts_emit_each_pair_once(spark, tmp_path):
+    from vidlake.layout import STAT_COLUMNS
+    from vidlake.streaming import lines as stream_lines
+    tables = str(tmp_path / "tables")
+    spark.createDataFrame(
+        [(1, "dev/trending/raw_statistics/region=de/DEvideos.csv", STAT_COLUMNS, dt.datetime(2021, 8, 1)),
+         (2, "dev/trending/raw_statistics/region=de/DEvideos_2.csv", STAT_COLUMNS, dt.datetime(2021, 8, 2))],
+        "file_id bigint, file_path string, header array<string>, landed_at timestamp").write.parquet(
+        f"{tables}/stat_files.parquet")
+    schema = "file_id bigint, line_no int, " + ", ".join(f"{c} string" for c in STAT_COLUMNS)
+
+    def lines(file_id, rows):
+        return spark.createDataFrame(
+            [(file_id, i + 1) + tuple({"video_id": v, "trending_date": d}.get(c, "x") for c in STAT_COLUMNS)
+             for i, (v, d) in enumerate(rows)], schema)
+
+    source, target, alerts, ckpt = (str(tmp_path / n) for n in ("src", "cur", "alerts", "ckpt"))
+    lines(1, [("v1", "21.05.03"), ("v2", "21.06.03")]).write.mode("append").parquet(source)
+    stream_lines.new_trending_alerts(spark, source, tables, target, alerts, ckpt)
+    lines(2, [("v1", "21.01.03"), ("v3", "21.07.03")]).write.mode("append").parquet(source)
+    current = stream_lines.new_trending_alerts(spark, source, tables, target, alerts, ckpt)
+    stream_lines.new_trending_alerts(spark, source, tables, target, alerts, ckpt)
+    log = [(r["video_id"], r["batch"]) for r in spark.read.parquet(alerts).collect()]
+    assert sorted(v for v, _ in log) == ["v1", "v2", "v3"]
+    got = {r["video_id"]: (r["first_file_id"], r["first_trending_day"]) for r in current.collect()}
+    assert got == {"v1": (1, dt.date(2021, 3, 1)), "v2": (1, dt.date(2021, 3, 6)), "v3": (2, dt.date(2021, 3, 7))}
