@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from vidlake.layout import DOCUMENT_SCHEMA, STAT_COLUMNS
 from vidlake.session import pin_utc
@@ -36,16 +36,18 @@ def positional_schema(width: int) -> T.StructType:
 
 def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
                    multi_line: bool = True, keep_empty: bool = True,
-                   glob: str | None = "*.csv", stream: bool = False) -> DataFrame:
+                   glob: str | None = "*.csv", stream: bool = False,
+                   skip_header: bool = False) -> DataFrame:
     """Every record of every CSV file under ``root`` at any depth, by position.
 
-    Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI),
-    ``block_start`` and ``record_id``; header lines are still included.
+    Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI) and
+    ``block_start``. With ``skip_header`` the reader drops each file's first
+    record; otherwise header records are included.
     """
     pin_utc(spark)
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
-    reader = reader.option("recursiveFileLookup", "true")
+    reader = reader.option("recursiveFileLookup", "true").option("header", str(skip_header).lower())
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.csv(root)
@@ -56,36 +58,111 @@ def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
     )
 
 
+def file_headers(spark: SparkSession, root: str, *, width: int = 64,
+                 glob: str | None = "*.csv") -> DataFrame:
+    """(source_file, header) for every CSV file below ``root``: its first line, split as CSV.
+
+    Read with the text source, which only splits lines: the first line of a
+    file is the first row of the split starting at offset 0. The line is then
+    tokenized by ``from_csv`` with the same quoting rules as the data.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    text = reader.text(root)
+    first = (text.select(F.col("_metadata.file_path").alias("source_file"),
+                         F.col("_metadata.file_block_start").alias("block_start"), "value")
+             .withColumn("_line_id", F.monotonically_increasing_id())
+             .where(F.col("block_start") == 0)
+             .groupBy("source_file").agg(F.min_by("value", "_line_id").alias("line")))
+    opts = {k: v for k, v in csv_options(multi_line=False, keep_empty=True).items() if k != "mode"}
+    parsed = F.from_csv("line", ", ".join(f"_c{i} STRING" for i in range(width)), opts)
+    return first.select("source_file", F.array(*[parsed[f"_c{i}"] for i in range(width)]).alias("header"))
+
+
 def align_by_header(lines: DataFrame, columns: Sequence[str] = STAT_COLUMNS,
-                    width: int = 64) -> DataFrame:
+                    width: int = 64, headers: DataFrame | None = None) -> DataFrame:
     """Map positional CSV records to named columns using each file's own header.
 
-    The header of a file is its first record (the smallest ``record_id`` in the
-    split that starts at offset 0). Values are matched by header name, so files
-    with reordered columns line up, and a column missing from a file's header
-    is null for its rows. The header table has one row per file and joins back
-    without shuffling the lines once it is broadcast.
+    Values are matched by header name, so files with reordered columns line
+    up, and a column missing from a file's header is null for its rows. With
+    ``headers`` (one row per file, from ``file_headers``) the lines must have
+    been read without their header records. Without it, as for a streaming
+    micro-batch, the header of a file is its first record: the smallest
+    generated id in the split that starts at offset 0. Either way the header
+    table has one row per file and joins back without shuffling the lines
+    once it is broadcast.
     """
     fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    # Each column's position in a file's header is computed once per file on the header table;
+    # per line the value is then a constant-time array lookup.
+    positions = {f"_pos{i}": F.array_position(F.col("header"), name).cast("int") - 1
+                 for i, name in enumerate(columns)}
+    named = [F.get(F.col("_fields"), F.col(f"_pos{i}")).alias(name) for i, name in enumerate(columns)]
+    if headers is not None:
+        # Lines were read with their header records dropped; headers come from a separate small table,
+        # which may carry further per-file columns (computed once per file, not per line).
+        extra = [c for c in headers.columns if c not in ("source_file", "header")]
+        joined = lines.withColumn("_fields", fields).join(headers.withColumns(positions), "source_file")
+        return joined.select(*named, "source_file", *extra)
     with_id = lines.withColumn("_record_id", F.monotonically_increasing_id()).withColumn("_fields", fields)
-    headers = (with_id.where(F.col("block_start") == 0)
-               .groupBy("source_file")
-               .agg(F.min_by(F.struct(F.col("_record_id").alias("header_id"), F.col("_fields").alias("header")),
-                             F.col("_record_id")).alias("h"))
-               .select("source_file", "h.header_id", "h.header"))
-    joined = with_id.join(headers, "source_file").where(F.col("_record_id") != F.col("header_id"))
-    named = [F.get(F.col("_fields"), F.array_position(F.col("header"), name).cast("int") - 1).alias(name)
-             for name in columns]
+    found = (with_id.where(F.col("block_start") == 0)
+             .groupBy("source_file")
+             .agg(F.min_by(F.struct(F.col("_record_id").alias("header_id"), F.col("_fields").alias("header")),
+                           F.col("_record_id")).alias("h"))
+             .select("source_file", "h.header_id", "h.header")
+             .withColumns(positions))
+    joined = with_id.join(found, "source_file").where(F.col("_record_id") != F.col("header_id"))
     return joined.select(*named, "source_file")
 
 
 def read_statistics_csv(spark: SparkSession, root: str, columns: Sequence[str] = STAT_COLUMNS, *,
                         width: int = 64, multi_line: bool = True, keep_empty: bool = True,
-                        glob: str | None = "*.csv") -> DataFrame:
-    """Read every statistics CSV file below ``root``, each under its own header."""
+                        glob: str | None = "*.csv",
+                        per_file: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Read every statistics CSV file below ``root``, each under its own header.
+
+    The CSV is parsed once, with each file's header record dropped by the
+    reader; the headers come from a line-only text scan of the files' first
+    lines, joined back as a small per-file table.
+    ``per_file`` maps column names to functions of the file path; they are
+    evaluated on the per-file table, once per file.
+    """
     lines = scan_csv_lines(spark, root, width=width, multi_line=multi_line,
-                           keep_empty=keep_empty, glob=glob)
-    return align_by_header(lines, columns, width)
+                           keep_empty=keep_empty, glob=glob, skip_header=True)
+    headers = file_headers(spark, root, width=width, glob=glob)
+    if per_file:
+        headers = headers.withColumns({name: fn(F.col("source_file")) for name, fn in per_file.items()})
+    if header_table_fits_broadcast(spark, root, width):
+        headers = F.broadcast(headers)
+    return align_by_header(lines, columns, width, headers=headers)
+
+
+# Generous size of one header-table row: the file path, the header fields and the per-file columns.
+HEADER_ROW_BYTES = 1024
+
+
+def header_table_fits_broadcast(spark: SparkSession, root: str, width: int = 64) -> bool:
+    """Whether the one-row-per-file header table is surely under the broadcast threshold.
+
+    The table's size is bounded by the number of files below ``root`` (an
+    upper bound: every file counts, not only CSV files) times a generous row
+    size; beyond the threshold the planner's shuffle join is used instead.
+    """
+    limit = size_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    if limit <= 0:
+        return False
+    return fs.file_count(spark, root) * (HEADER_ROW_BYTES + 32 * width) <= limit
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def size_setting(setting: str) -> int:
+    """A byte-size setting such as '10485760b', '10MB' or '-1'."""
+    import re
+    m = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", setting)
+    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1) if m else 10 << 20
 
 
 def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | None = DOCUMENT_SCHEMA,

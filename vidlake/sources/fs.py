@@ -30,6 +30,13 @@ def path_part(spark: SparkSession, path: str) -> str:
     return str(filesystem(spark, path).makeQualified(p).toUri().getPath())
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """Number of files below a folder, from one content-summary call (no listing into Python)."""
+    if not exists(spark, folder):
+        return 0
+    return int(filesystem(spark, folder).getContentSummary(hadoop_path(spark, folder)).getFileCount())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(filesystem(spark, path).exists(hadoop_path(spark, path)))
 

@@ -3,24 +3,16 @@
 from __future__ import annotations
 
 import math
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.session import pin_utc
 from vidlake.sources import fs
+from vidlake.sources.files import size_setting
 
 # Tables smaller than this are left as they are; splitting them costs more than it saves.
 SPREAD_MIN_BYTES = 4 << 20
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def _bytes(setting: str) -> int:
-    m = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]*)\s*", setting)
-    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1) if m else 128 << 20
-
-
 def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<folder>/<name>.parquet``.
 
@@ -36,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True)
     if not spread:
         return df
     sizes = [length for _, length in fs.list_files(spark, path)]
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    split = size_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     splits = sum(max(1, math.ceil(s / split)) for s in sizes)
     cores = spark.sparkContext.defaultParallelism
     return df.repartition(cores) if sum(sizes) >= SPREAD_MIN_BYTES and splits < cores else df
