@@ -26,21 +26,23 @@ def region_of_key(file_path: Column | str, landing: Landing = LANDING) -> Column
 
 
 def statistics_files(stat_files: DataFrame, landing: Landing = LANDING) -> DataFrame:
-    """stat_files with the region each file's path gives."""
+    """stat_files with the region each file's path gives and, per column, whether the header has it."""
+    present = [F.array_contains("header", c).alias(f"_has_{c}") for c in STAT_COLUMNS]
     return stat_files.select("file_id", "file_path", "header", "landed_at",
-                             region_of_key("file_path", landing).alias("region"))
+                             region_of_key("file_path", landing).alias("region"), *present)
 
 
 def raw_lines(trending_rows: DataFrame, stat_files: DataFrame, landing: Landing = LANDING) -> DataFrame:
     """Every landed line with its file's path, landing time and region.
 
     A column that is not in the file's header is null for the file's lines.
-    The file table is one row per landed file, orders of magnitude smaller than
+    Region and header membership are computed once per file on the file
+    table, which is one row per landed file, orders of magnitude smaller than
     the lines, so adaptive execution broadcasts it and the lines never shuffle.
     """
     files = statistics_files(stat_files, landing)
     joined = trending_rows.join(files, "file_id")
-    masked = [F.when(F.array_contains("header", c), F.col(c)).alias(c) for c in STAT_COLUMNS]
+    masked = [F.when(F.col(f"_has_{c}"), F.col(c)).alias(c) for c in STAT_COLUMNS]
     return joined.select("file_id", "line_no", "file_path", "landed_at", "region", *masked)
 
 
