@@ -42,6 +42,7 @@ QUERIES = {
     "category_region_affinity": trending.category_region_affinity,
     "title_script_mix": trending.title_script_mix,
     "popularity_factors": trending.popularity_factors,
+    "trending_to_peak_days": trending.trending_to_peak_days,
 }
 
 EXACT = sorted(n for n in QUERIES if n in SQL)

@@ -421,6 +421,14 @@ SQL["popularity_factors"] = _with("""
       CASE WHEN count(*) >= 3 THEN corr(target, tag_count) END AS corr_tag_count
     FROM c GROUP BY category_id""")
 
+SQL["trending_to_peak_days"] = _with("""
+    , r AS (SELECT *, row_number() OVER (PARTITION BY video_id, region ORDER BY views DESC NULLS LAST, trending_day) AS rn,
+                   min(trending_day) OVER (PARTITION BY video_id, region) AS first_day
+            FROM vdl)
+    SELECT video_id, region, first_day, trending_day AS peak_day, views AS peak_views,
+           CAST(trending_day - first_day AS INTEGER) AS days_to_peak
+    FROM r WHERE rn = 1 AND views IS NOT NULL""")
+
 # Exact answers behind approximate queries: the estimates are checked against them within stated bounds.
 EXACT_FOR_APPROXIMATE = {
     "approx_distinct_videos": _with("""

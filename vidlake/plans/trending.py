@@ -408,3 +408,21 @@ def title_script_mix(spark: SparkSession, tables: str) -> DataFrame:
     tot = labelled.groupBy("region", "month").agg(F.count(F.lit(1)).alias("all_videos"))
     return per.join(tot, ["region", "month"]).select(
         "region", "month", "script", "videos", (F.col("videos") / F.col("all_videos")).alias("share"))
+
+
+def trending_to_peak_days(spark: SparkSession, tables: str) -> DataFrame:
+    """How fast attention peaks: days from a video's first trending day to its peak-views day, per region.
+
+    The peak day is the day of the largest non-null views (ties: the earliest
+    such day); pairs whose views are all null are left out.
+    """
+    vdl = video_day_rows(spark, tables).select("video_id", "region", "trending_day", "views")
+    per = vdl.groupBy("video_id", "region").agg(
+        F.min("trending_day").alias("first_day"),
+        # Largest views first, then the earliest day (later days rank lower).
+        F.max_by(F.struct("views", "trending_day"),
+                 F.struct("views", F.datediff(F.lit("1970-01-01"), "trending_day"))).alias("peak"))
+    return (per.where(F.col("peak.views").isNotNull())
+            .select("video_id", "region", "first_day", F.col("peak.trending_day").alias("peak_day"),
+                    F.col("peak.views").alias("peak_views"),
+                    F.datediff("peak.trending_day", "first_day").alias("days_to_peak")))
