@@ -77,3 +77,10 @@ def test_dates_are_utc_whatever_the_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == duck_rows(duck(sf001), SQL["time_to_trend"])
+
+
+def test_popularity_factors_on_the_smallest_scale(spark):
+    from tests.conftest import data_dir
+    tables = data_dir("sf0.001")
+    got = rows_of(trending.popularity_factors(spark, tables))
+    assert got == duck_rows(duck(tables), SQL["popularity_factors"])

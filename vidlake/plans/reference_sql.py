@@ -414,11 +414,11 @@ SQL["popularity_factors"] = _with("""
     c AS (SELECT * FROM f WHERE target IS NOT NULL AND likes_1 IS NOT NULL AND comments_1 IS NOT NULL
             AND days_to_trend IS NOT NULL AND title_len IS NOT NULL AND tag_count IS NOT NULL)
     SELECT category_id, count(*) AS n,
-      CASE WHEN count(*) >= 3 THEN corr(target, likes_1) END AS corr_likes,
-      CASE WHEN count(*) >= 3 THEN corr(target, comments_1) END AS corr_comments,
-      CASE WHEN count(*) >= 3 THEN corr(target, days_to_trend) END AS corr_days_to_trend,
-      CASE WHEN count(*) >= 3 THEN corr(target, title_len) END AS corr_title_len,
-      CASE WHEN count(*) >= 3 THEN corr(target, tag_count) END AS corr_tag_count
+      CASE WHEN count(*) >= 3 AND var_samp(target) > 0 AND var_samp(likes_1) > 0 THEN corr(target, likes_1) END AS corr_likes,
+      CASE WHEN count(*) >= 3 AND var_samp(target) > 0 AND var_samp(comments_1) > 0 THEN corr(target, comments_1) END AS corr_comments,
+      CASE WHEN count(*) >= 3 AND var_samp(target) > 0 AND var_samp(days_to_trend) > 0 THEN corr(target, days_to_trend) END AS corr_days_to_trend,
+      CASE WHEN count(*) >= 3 AND var_samp(target) > 0 AND var_samp(title_len) > 0 THEN corr(target, title_len) END AS corr_title_len,
+      CASE WHEN count(*) >= 3 AND var_samp(target) > 0 AND var_samp(tag_count) > 0 THEN corr(target, tag_count) END AS corr_tag_count
     FROM c GROUP BY category_id""")
 
 SQL["trending_to_peak_days"] = _with("""

@@ -334,7 +334,11 @@ def popularity_factors(spark: SparkSession, tables: str) -> DataFrame:
         F.when(F.col("tags").isNotNull(), F.size("tags")).cast("double").alias("tag_count"))
     complete = feats.dropna()
     n = F.count(F.lit(1))
-    corr = lambda c: F.when(n >= 3, F.corr("target", c))
+
+    def corr(c: str) -> F.Column:
+        # Pearson's r; null (not an error) when a variance is zero.
+        r = F.try_divide(F.covar_samp("target", c), F.stddev_samp("target") * F.stddev_samp(c))
+        return F.when(n >= 3, r)
     return complete.groupBy("category_id").agg(
         n.alias("n"), corr("likes_1").alias("corr_likes"), corr("comments_1").alias("corr_comments"),
         corr("days_to_trend").alias("corr_days_to_trend"), corr("title_len").alias("corr_title_len"),
