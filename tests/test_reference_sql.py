@@ -48,7 +48,7 @@ QUERIES = {
 EXACT = sorted(n for n in QUERIES if n in SQL)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.001"])
 @pytest.mark.parametrize("name", EXACT)
 def test_matches_reference_sql(spark, name, scale):
     from tests.conftest import data_dir
