@@ -138,3 +138,13 @@ def test_alerts_emit_each_pair_once(spark, tmp_path):
     assert sorted(v for v, _ in log) == ["v1", "v2", "v3"]
     got = {r["video_id"]: (r["first_file_id"], r["first_trending_day"]) for r in current.collect()}
     assert got == {"v1": (1, dt.date(2021, 3, 1)), "v2": (1, dt.date(2021, 3, 6)), "v3": (2, dt.date(2021, 3, 7))}
+
+
+def test_incremental_clean_in_one_file_batches(spark, tmp_path):
+    src, target, ckpt = (str(tmp_path / n) for n in ("incoming", "inc", "ckpt"))
+    for i, region in enumerate(["de", "fr", "in"]):
+        write(f"{src}/region={region}/{i}.csv", HEADER + "\n" + line(video_id=f"v{i}") + "\n")
+    out = stream_landing.clean_statistics_incremental(spark, src, target, ckpt, max_files=1)
+    assert rows(out, ["video_id", "region"]) == [("v0", "de"), ("v1", "fr"), ("v2", "in")]
+    batches = {r["batch"] for r in spark.read.parquet(target).select("batch").distinct().collect()}
+    assert len(batches) == 3

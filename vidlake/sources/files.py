@@ -37,7 +37,7 @@ def positional_schema(width: int) -> T.StructType:
 def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
                    multi_line: bool = True, keep_empty: bool = True,
                    glob: str | None = "*.csv", stream: bool = False,
-                   skip_header: bool = False) -> DataFrame:
+                   skip_header: bool = False, max_files: int | None = None) -> DataFrame:
     """Every record of every CSV file under ``root`` at any depth, by position.
 
     Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI) and
@@ -48,6 +48,8 @@ def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
     reader = spark.readStream if stream else spark.read
     reader = reader.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
     reader = reader.option("recursiveFileLookup", "true").option("header", str(skip_header).lower())
+    if stream and max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.csv(root)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from vidlake.functions.paths import decode_object_key
 from vidlake.layout import EVENT_PAYLOAD_SCHEMA
 from vidlake.plans.notifications import payload_is_valid
-from vidlake.streaming.landing import run_available, with_utc
+from vidlake.streaming.landing import file_stream, run_available
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("message_id", T.StringType()),
@@ -52,7 +52,7 @@ def read_work_items(spark: SparkSession, target: str) -> DataFrame:
 
 
 def event_driven_ingest(spark: SparkSession, source: str, target: str, quarantine: str,
-                        checkpoint: str) -> DataFrame:
+                        checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Consume notifications: drop redeliveries and broken messages, one work item per object key.
 
     Each micro-batch (the file source checkpoints which notification files it
@@ -65,7 +65,7 @@ def event_driven_ingest(spark: SparkSession, source: str, target: str, quarantin
     combines the contributions (min, sum, max), which is exact because a
     message is counted only in the batch that first saw it.
     """
-    stream = with_utc(spark).readStream.schema(EVENT_SCHEMA).parquet(source)
+    stream = file_stream(spark, EVENT_SCHEMA, max_files).parquet(source)
     messages_path = checkpoint.rstrip("/") + "/messages"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
