@@ -53,12 +53,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("source")
     p.add_argument("target")
     p.add_argument("checkpoint")
+    p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
 
     p = sub.add_parser("convert-on-arrival", help="flatten category landings as they arrive")
     p.add_argument("source")
     p.add_argument("target")
     p.add_argument("checkpoint")
     p.add_argument("--mode", default="append", choices=["append", "overwrite"])
+    p.add_argument("--max-files", type=int, default=None, help="landing files per micro-batch")
 
     args = parser.parse_args(argv)
     spark = build_session(args.master)
@@ -86,10 +88,10 @@ def main(argv: list[str] | None = None) -> None:
         register_tables(spark, dict(pair.split("=", 1) for pair in args.pairs)).show(truncate=False)
     elif args.job == "clean-incremental":
         from vidlake.streaming.landing import clean_statistics_incremental
-        clean_statistics_incremental(spark, args.source, args.target, args.checkpoint)
+        clean_statistics_incremental(spark, args.source, args.target, args.checkpoint, max_files=args.max_files)
     elif args.job == "convert-on-arrival":
         from vidlake.streaming.landing import convert_on_arrival
-        convert_on_arrival(spark, args.source, args.target, args.checkpoint, args.mode)
+        convert_on_arrival(spark, args.source, args.target, args.checkpoint, args.mode, max_files=args.max_files)
 
 
 if __name__ == "__main__":
