@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StandardScaler, V
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidlake.functions.text import normalized_key
+from vidlake.functions.text import normalized_key, with_normalized_key
 from vidlake.plans.lines import video_day_rows
 from vidlake.plans.trending import latest_line_per_video, popularity_pairs
 
@@ -27,9 +27,9 @@ def is_test(video_id: str = "video_id") -> F.Column:
 
 # ---- near-duplicate titles ------------------------------------------------------
 
-def title_words(title: F.Column) -> F.Column:
-    """Word set of a title: NFC, case-folded, split on white space, empty words dropped."""
-    words = F.split(normalized_key(title), r"(?U)\s+")
+def title_words(normalized_title: F.Column) -> F.Column:
+    """Word set of a normalized title (NFC, case-folded): split on white space, empty words dropped."""
+    words = F.split(normalized_title, r"(?U)\s+")
     return F.array_distinct(F.filter(words, lambda w: w != ""))
 
 
@@ -53,7 +53,8 @@ def near_duplicate_pairs(titles: DataFrame, threshold: float = 0.7, bands: int =
     with its exact Jaccard similarity, so every reported pair is a true pair.
     Videos with identical word sets are paired directly (similarity 1).
     """
-    sets = (titles.select("video_id", F.array_sort(title_words(F.col("title"))).alias("words"))
+    keyed = with_normalized_key(titles, "title", "title_key")
+    sets = (keyed.select("video_id", F.array_sort(title_words(F.col("title_key"))).alias("words"))
             .where(F.size("words") >= min_words))
     # Identical word sets are hashed once: LSH runs on one representative per distinct set.
     groups = sets.groupBy("words").agg(F.min("video_id").alias("rep"))
