@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidlake.llm import fingerprints, near_duplicates, quality_rules
-from vidlake.llm.common import read
+from vidlake.llm import bpe, fingerprints, mixing, near_duplicates, quality_rules, repeats
+from vidlake.llm.common import read, saved, words
+
+MIX_WEIGHTS = [5, 2, 1]
+MIX_SHARE = 1.5
+MIX_REPEATS = 2
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +41,30 @@ def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document; the smallest doc_id of each is kept."""
     return near_duplicates.components(read(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that occurs more than once in the documents, with its first copy."""
+    return repeats.repeated_passages(read(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of 150 % of all words takes from every document, with sources weighted 5, 2, 1 in turn."""
+    docs = saved(read(spark, folder, "documents").select(
+        "doc_id", "source", F.array("source").alias("sources"), F.size(words(F.col("text"))).cast("long").alias("size")),
+        "document-sizes")
+    sizes = {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum("size").alias("size")).collect()}
+    targets = mixing.target_words(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_REPEATS)
+    per_source = F.broadcast(spark.createDataFrame(
+        [(s, sizes[s], targets[s]) for s in sizes], "source string, source_size long, target double"))
+    mixed = mixing.mix(docs, targets, MIX_REPEATS)
+    return (mixed.join(per_source, mixed["source"].eqNullSafe(per_source["source"]))
+            .select("doc_id", "size", "source_size", "target", (F.col("times") * F.col("size")).alias("taken")))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text they decode to."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.digest("ids").alias("ids_sha256"),
+                          F.sha2(bpe.decoder(docs)("ids"), 256).alias("decoded_sha256"))
