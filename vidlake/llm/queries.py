@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidlake.llm import bpe, fingerprints, mixing, near_duplicates, quality_rules, repeats
-from vidlake.llm.common import read, saved, words
+from vidlake.llm import bpe, fingerprints, language, mixing, near_duplicates, quality_rules, repeats, toxicity
+from vidlake.llm.common import held_out, read, saved, words
 
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
@@ -68,3 +68,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     encoded = bpe.encode(docs)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.digest("ids").alias("ids_sha256"),
                           F.sha2(bpe.decoder(docs)("ids"), 256).alias("decoded_sha256"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that saw no text of the held-out fifth."""
+    docs = read(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
+    model = language.learn(docs.where("not held_out").select("doc_id", "text", "lang"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a lexicon learned without the held-out fifth."""
+    docs = read(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
+    marks = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    lexicon = toxicity.learn(docs.where("not held_out").join(marks.where("toxic is not null"), "doc_id"))
+    return toxicity.score(docs, lexicon).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
