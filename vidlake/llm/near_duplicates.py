@@ -173,3 +173,14 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """``docs`` with one document of each near-duplicate component, the one of smallest doc_id.
+
+    A doc_id that occurs in several rows keeps one of them. Null and wordless
+    texts and rows without doc_id all stay.
+    """
+    first = components(docs.where("doc_id is not null"), percent).where("kept").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id is null"))

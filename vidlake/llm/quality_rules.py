@@ -194,17 +194,31 @@ def learn_rules(labelled: DataFrame, max_rules: int = 8, max_tests: int = 3, bin
     return rules
 
 
-def judge(docs: DataFrame, labels: DataFrame, text: str = "text") -> DataFrame:
-    """Statistics and verdict of every document, one row per row of ``docs``.
+def rules_from(stats: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Learn rules from the statistics of documents that ``labels`` (doc_id, quality 0 bad or 1 good) marks.
 
-    ``labels`` holds doc_id and quality (0 bad, 1 good). Returns doc_id, the
-    five statistics, base_failed, rule (number of the learned rule that
-    rejects the document, else null) and kept.
+    Documents that the fixed rules reject teach nothing. A document with both marks is bad.
     """
-    stats = saved(text_statistics(docs.select("doc_id", F.col(text).alias("text"))).drop("text"), "text-statistics")
     marks = labels.where("quality in (0, 1)").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
-    labelled = saved(stats.join(marks, "doc_id").where(~base_failed()), "labelled-statistics")
-    rules = learn_rules(labelled)
+    return learn_rules(saved(stats.join(marks, "doc_id").where(~base_failed()), "labelled-statistics"))
+
+
+def with_verdict(stats: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Add base_failed, rule (number of the learned rule that rejects the row, else null) and kept."""
     return (stats.withColumn("base_failed", base_failed())
             .withColumn("rule", F.when(~F.col("base_failed"), rejected_by(rules)))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """doc_id, the five statistics, base_failed, rule and kept for every row of ``docs`` (doc_id, text)."""
+    stats = saved(text_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
+    return with_verdict(stats, rules_from(stats, labels))
+
+
+def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that fixed and learned rules keep, with all their columns as they are."""
+    stats = saved(text_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
+    rules = rules_from(stats, labels)
+    measured = text_statistics(docs.select("text", F.struct("*").alias("_row")))
+    return with_verdict(measured, rules).where("kept").select("_row.*")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vidlake.llm import bpe, fingerprints, language, mixing, near_duplicates, quality_rules, repeats, toxicity
-from vidlake.llm.common import held_out, read, saved, words
+from vidlake.llm import bpe, fingerprints, language, mixing, near_duplicates, quality_rules, repeats, toxicity, urls, warc
+from vidlake.llm.common import held_out, new_folder, read, saved, words
 
+URL_RULES = [urls.Rule("net", "/", "block"), urls.Rule("example.net", "/en/", "allow"),
+             urls.Rule("example.com", "/de/", "block"), urls.Rule("org", "/fr/", "allow")]
 MIX_WEIGHTS = [5, 2, 1]
 MIX_SHARE = 1.5
 MIX_REPEATS = 2
@@ -83,3 +85,30 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     marks = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     lexicon = toxicity.learn(docs.where("not held_out").join(marks.where("toxic is not null"), "doc_id"))
     return toxicity.score(docs, lexicon).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the trees learned from the ruled URLs."""
+    judged = urls.judge(read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, equal payloads once, and read back."""
+    warc.register(spark)
+    pages = read(spark, folder, "pages").select(
+        F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">")).alias("record_id"),
+        F.col("url").alias("target_uri"), F.col("page_id").alias("key"), F.encode("html", "utf-8").alias("payload"))
+    archive = new_folder(spark, "archive")
+    warc.with_revisits(pages).write.format("warc").mode("append").save(archive)
+    records = spark.read.format("warc").load(archive)
+
+    def page(record_id: str) -> Column:
+        return F.regexp_extract(record_id, "([0-9-]+)>$", 1).cast("long")
+
+    stored = F.col("record_type") == "response"
+    return records.select(
+        page("record_id").alias("page_id"),
+        F.when(stored, F.length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+        F.when(stored, F.sha1("payload")).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.when(~stored, page("refers_to")).alias("refers_to"))
