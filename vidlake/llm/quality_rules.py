@@ -218,7 +218,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that fixed and learned rules keep, with all their columns as they are."""
-    stats = saved(text_statistics(docs.select("doc_id", "text")).drop("text"), "text-statistics")
-    rules = rules_from(stats, labels)
-    measured = text_statistics(docs.select("text", F.struct("*").alias("_row")))
-    return with_verdict(measured, rules).where("kept").select("_row.*")
+    row = F.xxhash64("doc_id", "text")
+    stats = saved(text_statistics(docs.select("doc_id", "text", row.alias("_key"))).drop("text"), "text-statistics")
+    kept = with_verdict(stats, rules_from(stats, labels)).where("kept").select("_key")
+    return docs.withColumn("_key", row).join(kept, "_key", "left_semi").select(*docs.columns)
