@@ -1,8 +1,8 @@
 """Near-duplicate documents: b-bit MinHash finds candidates, full shingle sets confirm them.
 
 A document is its set of distinct five-word shingles. Documents with equal sets
-are one class from the start, whatever their number. 40 bands of 5 minima lose
-a pair at a similarity of exactly 0.75 with a chance of 2 in 100,000, and more
+are one class from the start, whatever their number. 50 bands of 6 minima lose
+a pair at a similarity of exactly 0.75 with a chance of 6 in 100,000, and more
 similar ones more rarely. Of 192 minima only the lowest two bits are kept, packed
 into six numbers; bit counts of two signatures give the share of equal bits,
 and with chance agreement taken off, an estimate of the similarity that spares
@@ -27,7 +27,7 @@ from vidlake.llm.common import WordHashes, run_hashes, saved, text_hashes
 from vidlake.operators.graph import connected_components
 
 SHINGLE = 5
-BANDS, BAND_ROWS = 40, 5
+BANDS, BAND_ROWS = 50, 6
 PLANES, SIGNED = 2, 192  # bits kept of each minimum; number of minima in the signature
 LEAST_ESTIMATE = 0.5  # over six standard errors below the threshold
 
@@ -141,29 +141,27 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
                   .dropDuplicates(["doc_id"]), "candidate-signatures")
     texts = saved(docs.join(taking_part, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        sides = [signs.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                              F.col("planes").alias(f"planes_{x}")) for x in ("a", "b")]
-        return (pairs.join(sides[0], "a").join(sides[1], "b")
-                .where((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-                       & (_estimate("planes_a", "planes_b") >= LEAST_ESTIMATE)).select("a", "b"))
+    def side(df: DataFrame, x: str, *more: str) -> DataFrame:
+        return df.select(*more, *[F.col(c).alias(x if c == "doc_id" else f"{c}_{x}")
+                                  for c in df.columns if c not in more])
 
+    likely = ((100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+              & (_estimate("planes_a", "planes_b") >= LEAST_ESTIMATE))
     to_first = buckets.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    links = saved(_linked(likely(to_first), texts, percent), "links")
+    hopeful = to_first.join(side(signs, "a"), "a").join(side(signs, "b"), "b").where(likely).select("a", "b")
+    links = saved(_linked(hopeful, texts, percent), "links")
     reached = saved(connected_components(links, "a", "b"), "reached")
 
     # What shares a bucket but no component yet.
     placed = (buckets.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = saved(placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi"), "apart")
-    sides = [apart.select("bucket", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}"),
-                          F.col("n_shingles").alias(f"n_{x}")) for x in ("a", "b")]
-    across = (sides[0].join(sides[1], "bucket")
-              .where((F.col("component_a") > F.col("component_b"))
-                     & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-              .select("a", "b").distinct())
-    more = saved(_linked(likely(across), texts, percent), "more-links")
+    apart = saved(placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi").join(signs, "doc_id"),
+                  "apart")
+    # The estimate is part of the join's condition: unlikely pairs never leave it.
+    across = (side(apart, "a", "bucket").join(side(apart, "b", "bucket"), "bucket")
+              .where((F.col("component_a") > F.col("component_b")) & likely).select("a", "b").distinct())
+    more = saved(_linked(across, texts, percent), "more-links")
     if not more.isEmpty():
         reached = connected_components(links.unionByName(more), "a", "b")
 
