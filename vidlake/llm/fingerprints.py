@@ -77,16 +77,19 @@ def as_text(hashes: str, positions: str) -> Column:
     return F.array_join(pairs, " ")
 
 
-def with_successor(df: DataFrame, columns: list[str], key: str = "doc_id", rows_per_range: int = 1024) -> DataFrame:
+def with_successor(df: DataFrame, columns: list[str], key: str = "doc_id", rows_per_range: int = 1024,
+                   max_ranges: int = 1_000_000) -> DataFrame:
     """Add ``next_<column>`` from the row that follows in ascending key order; the first row follows the last.
 
     Rows are dealt into ranges of the key, and each range also gets a copy of
     the first row of the next one, so no window ever spans more than a range.
+    There are at most ``max_ranges``, so the table of their first keys may be
+    broadcast and the rows are shuffled once.
     A null key comes first; rows with equal keys follow one another.
     """
     span = df.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n")).first()
     low, high = span["low"] or 0, span["high"] or 0
-    width = max(1, ceil((high - low + 1) * rows_per_range / max(1, span["n"])))
+    width = max(ceil((high - low + 1) * rows_per_range / max(1, span["n"])), ceil((high - low + 1) / max_ranges))
     place = F.coalesce(F.floor((F.col(key) - low) / width), F.lit(-1)).cast("long")
     rows = df.withColumn("_range", place)
     starts = rows.groupBy("_range").agg(F.min(key).alias("_first"))
@@ -94,7 +97,7 @@ def with_successor(df: DataFrame, columns: list[str], key: str = "doc_id", rows_
     starts = (starts.select("_first", F.lag("_range").over(order).alias("_before"),
                             F.max("_range").over(order.rowsBetween(0, Window.unboundedFollowing)).alias("_last"))
               .select("_first", F.coalesce("_before", "_last").alias("_before")))
-    borrowed = (rows.join(starts, rows[key].eqNullSafe(starts["_first"]))
+    borrowed = (rows.join(F.broadcast(starts), rows[key].eqNullSafe(starts["_first"]))
                 .withColumn("_range", F.col("_before")).drop("_first", "_before"))
     both = rows.withColumn("_copy", F.lit(False)).unionByName(borrowed.withColumn("_copy", F.lit(True)))
     within = Window.partitionBy("_range").orderBy("_copy", key, *columns)
