@@ -23,7 +23,8 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 FILE = "word_bpe_49k.json"
 END = "</w>"
@@ -47,7 +48,8 @@ def _byte_letters() -> list[str]:
 class Vocabulary:
     """Tokens, merges and the tables that the compatibility test needs, with a bounded memory of words."""
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
+    BLOCK = 1 << 20  # characters split into words at a time
 
     def __init__(self, file_text: str):
         spec = json.loads(file_text)
@@ -77,9 +79,11 @@ class Vocabulary:
         # A token is safe to guess if merging its own characters gives it back.
         made = np.flatnonzero(self.rank >= 0)
         sound = self.compatible(self.parts[0, made], self.parts[1, made], self.rank[made])
-        self.sound = np.ones(size, bool)
+        unsound: set[int] = set()
         for k, fine in sorted(zip(made.tolist(), sound.tolist()), key=lambda x: self.rank[x[0]]):
-            self.sound[k] = fine and self.sound[self.parts[0, k]] and self.sound[self.parts[1, k]]
+            if not fine or self.parts[0, k] in unsound or self.parts[1, k] in unsound:
+                unsound.add(k)
+        self.guessable = {token: k for token, k in self.ids.items() if k not in unsound}
         self.words: dict[str, array] = {}
 
     def compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = NEVER) -> np.ndarray:
@@ -111,17 +115,14 @@ class Vocabulary:
 
     def guess(self, letters: str) -> list[int]:
         """Greedy longest match; the last token takes the end of the word."""
-        out, at, n = [], 0, len(letters)
-        while at < n:
-            if n - at <= self.longest and (last := self.ids.get(letters[at:] + END)) is not None and self.sound[last]:
-                out.append(last)
-                break
-            for end in range(min(n - 1, at + self.longest), at, -1):
-                k = self.ids.get(letters[at:end])
-                if k is not None and self.sound[k]:
-                    break
-            out.append(k)
+        out, at, n, token = [], 0, len(letters), self.guessable.get
+        while (last := token(letters[at:] + END)) is None:
+            end = min(n - 1, at + self.longest)
+            while (found := token(letters[at:end])) is None:
+                end -= 1
+            out.append(found)
             at = end
+        out.append(last)
         return out
 
     def merge(self, letters: str) -> list[int]:
@@ -166,10 +167,8 @@ class Vocabulary:
 
     def learn(self, words: set[str]) -> None:
         """Encode words that are not remembered yet."""
-        if len(self.words) + len(words) > self.LIMIT:
-            self.words.clear()
         words = list(words)
-        letters = ["".join([self.letters[b] for b in w.encode()]) for w in words]
+        letters = [w if w.isascii() and w.isprintable() else "".join([self.letters[b] for b in w.encode()]) for w in words]
         guesses = [self.guess(x) for x in letters]
         sizes = np.fromiter(map(len, guesses), np.int64, len(guesses))
         flat = np.fromiter((k for g in guesses for k in g), np.int64, int(sizes.sum()))
@@ -191,60 +190,61 @@ class Vocabulary:
         return [bytes(map(self._bytes.__getitem__, piece)).decode()
                 for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def encode(self, texts: list[str | None]) -> list[array]:
-        """Token ids of each text; an empty array for null."""
-        special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        split = []
-        for text in texts:
-            parts = special.split(text or "") if special else [text or ""]
-            split.append([[p] if k % 2 else self.split(p) for k, p in enumerate(parts)])
-        out = []
-        for parts in split:
-            new = {w for words in parts[::2] for w in words if w not in self.words}
-            if new:
-                self.learn(new)
-            ids = array("i")
-            for k, words in enumerate(parts):
-                if k % 2:
-                    ids.append(self.special[words[0]])
-                else:
-                    for found in map(self.words.__getitem__, words):
-                        ids.extend(found)
-            out.append(ids)
-        return out
-
-
-def _shared(df: DataFrame, path: str | None):
-    """The tokenizer file as a broadcast table; tasks of one Python worker build its vocabulary once."""
+    def encode(self, texts: list[str | None]) -> Iterator[array]:
+        """Token ids of each text; an empty array for null. Texts are taken in blocks of bounded memory."""
+        special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        at = 0
+        while at < len(texts):
+            block, chars = [], 0
+            while at < len(texts) and chars < self.BLOCK:
+                parts = special.split(texts[at] or "")
+                block.append([[p] if k % 2 else self.split(p) for k, p in enumerate(parts)])
+                chars += len(texts[at] or "")
+                at += 1
+            if len(self.words) > self.LIMIT:
+                self.words.clear()
+            self.learn({w for parts in block for words in parts[::2] for w in words if w not in self.words})
+            for parts in block:
+                ids = array("i")
+                for k, words in enumerate(parts):
+                    if k % 2:
+                        ids.append(self.special[words[0]])
+                    else:
+                        for found in map(self.words.__getitem__, words):
+                            ids.extend(found)
+                yield ids
+
+
+def shared_file(spark: SparkSession, path: str | None = None) -> Broadcast:
+    """The tokenizer file, by default the one in TOKENIZER_DIR, for all tasks; each Python worker builds its tables once."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], FILE), encoding="utf-8") as file:
-        return df.sparkSession.sparkContext.broadcast({"file": file.read()})
+        return spark.sparkContext.broadcast({"file": file.read()})
 
 
-def _vocabulary(shared) -> Vocabulary:
+def _vocabulary(shared: Broadcast) -> Vocabulary:
     state = shared.value
     if "vocabulary" not in state:
         state["vocabulary"] = Vocabulary(state["file"])
     return state["vocabulary"]
 
 
-def encode(docs: DataFrame, path: str | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, shared: Broadcast | None = None, text: str = "text", ids: str = "ids") -> DataFrame:
     """``docs`` with the token ids of ``text`` (array<int>) in place of the text.
 
     Equal to the tokenizers library without special tokens added; their
     strings inside a text are encoded as special tokens. Null texts give an
     empty array.
     """
-    shared = _shared(docs, path)
+    shared = shared or shared_file(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared)
         for batch in batches:
-            found = vocabulary.encode(batch[text].to_pylist())
-            ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            flat = array("i")
-            for x in found:
-                flat.extend(x)
-            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(flat, np.int32)))
+            flat, ends = array("i"), [0]
+            for found in vocabulary.encode(batch[text].to_pylist()):
+                flat.extend(found)
+                ends.append(len(flat))
+            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
             rest = batch.drop_columns([text])
             yield pa.RecordBatch.from_arrays([*rest.columns, column], [*rest.schema.names, ids])
 
@@ -252,14 +252,12 @@ def encode(docs: DataFrame, path: str | None = None, text: str = "text", ids: st
     return docs.mapInArrow(run, schema)
 
 
-def decoder(docs: DataFrame, path: str | None = None):
+def decoder(shared: Broadcast):
     """A column function from token ids to text: the tokens joined by spaces, special ones included."""
-    shared = _shared(docs, path)
-
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         tokens = _vocabulary(shared).tokens
-        return pa.array([None if x is None else " ".join(map(tokens.__getitem__, x)) for x in ids.to_pylist()],
+        return pa.array((None if x.values is None else " ".join(map(tokens.__getitem__, x.values.to_pylist())) for x in ids),
                         pa.string())
 
     return decode
