@@ -73,8 +73,8 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 
 def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
-    """About ``rows`` rows picked by a hash of the key, at most twice as many; all rows if there are fewer."""
+    """About ``rows`` rows, picked by a hash of the key; all rows if there are fewer."""
     share = rows / max(1, df.count())
     if share >= 1:
         return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(share * 1_000_000)).limit(2 * rows)
+    return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000_000)) < int(share * 1_000_000_000))

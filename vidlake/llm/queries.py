@@ -67,9 +67,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs)
+    tokenizer = bpe.shared_file(spark)
+    encoded = bpe.encode(docs, tokenizer)
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), bpe.digest("ids").alias("ids_sha256"),
-                          F.sha2(bpe.decoder(docs)("ids"), 256).alias("decoded_sha256"))
+                          F.sha2(bpe.decoder(tokenizer)("ids"), 256).alias("decoded_sha256"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +83,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is toxic, by a lexicon learned without the held-out fifth."""
     docs = read(spark, folder, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    marks = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    lexicon = toxicity.learn(docs.where("not held_out").join(marks.where("toxic is not null"), "doc_id"))
+    marks = (read(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    lexicon = toxicity.learn(docs, marks)
     return toxicity.score(docs, lexicon).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

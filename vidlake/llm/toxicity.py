@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from vidlake.llm.common import bounded_sample
+from vidlake.llm.common import bounded_sample, saved
 
 # Cyrillic and Greek letters that look like Latin ones, and digits and signs used for letters.
 LOOK_ALIKE = dict(zip("абсԁеһіјκӏмոорԛгѕтυνхуαεικορτωχ0134578@", "abcdehijklmnopqrstuvxyaeikoptwxoieastba"))
@@ -107,16 +107,18 @@ def _phrases(entries: dict[str, float]):
     return run
 
 
-def learn(labelled: DataFrame, max_documents: int = 20_000, max_chars: int = 50_000, max_entries: int = 5000,
+def learn(docs: DataFrame, marks: DataFrame, max_documents: int = 20_000, max_chars: int = 50_000, max_entries: int = 5000,
           least_weight: float = 3.0) -> Lexicon:
-    """Learn a lexicon from about ``max_documents`` rows (doc_id, text, toxic 0 or 1) with texts of up to ``max_chars``.
+    """Learn a lexicon from about ``max_documents`` of the ``marks`` (doc_id, toxic 0 or 1) and their texts in ``docs``.
 
-    The bounds hold for learning only. Two thirds of the rows give the
+    That bound, and leaving out texts of over ``max_chars``, hold for learning
+    only; the sampled marks are few enough to broadcast. Two thirds of the rows give the
     entries, the rest the curve. Without toxic rows the lexicon is empty.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & (F.length("text") <= max_chars))
-    rows = (bounded_sample(usable, max_documents)
+    sample = bounded_sample(marks.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic"), max_documents)
+    rows = (docs.select("doc_id", "text").where(F.length("text") <= max_chars).join(F.broadcast(sample), "doc_id")
             .select("text", F.col("toxic").cast("int").alias("toxic"), F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("part")))
+    rows = saved(rows, "labelled-texts")
     first, second = rows.where("part > 0").select("text", "toxic"), rows.where("part = 0").select("text", "toxic")
     documents = {r["toxic"]: r["count"] for r in first.groupBy("toxic").count().collect()}
     toxic, clean = documents.get(1, 0), documents.get(0, 0)
