@@ -20,6 +20,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,7 @@ def _byte_letters() -> list[str]:
 class Vocabulary:
     """Tokens, merges and the tables that the compatibility test needs, with a bounded memory of words."""
 
-    LIMIT = 500_000
+    LIMIT = 400_000
     BLOCK = 1 << 20  # characters split into words at a time
 
     def __init__(self, file_text: str):
@@ -84,7 +85,7 @@ class Vocabulary:
             if not fine or self.parts[0, k] in unsound or self.parts[1, k] in unsound:
                 unsound.add(k)
         self.guessable = {token: k for token, k in self.ids.items() if k not in unsound}
-        self.words: dict[str, array] = {}
+        self.words: dict[str, bytes] = {}  # token ids as 32-bit numbers
 
     def compatible(self, a: np.ndarray, b: np.ndarray, before: np.ndarray | int = NEVER) -> np.ndarray:
         """For each pair of neighbours, whether no merge across their border comes first (of those below ``before``).
@@ -176,7 +177,7 @@ class Vocabulary:
         inside = np.flatnonzero(word_of[1:] == word_of[:-1])
         wrong = set(word_of[inside[~self.compatible(flat[inside], flat[inside + 1])]].tolist())
         for k, (word, found) in enumerate(zip(words, guesses)):
-            self.words[word] = array("i", self.merge(letters[k]) if k in wrong else found)
+            self.words[word] = array("i", self.merge(letters[k]) if k in wrong else found).tobytes()
 
     def split(self, text: str) -> list[str]:
         """The words of a text without special tokens, normalized."""
@@ -190,8 +191,8 @@ class Vocabulary:
         return [bytes(map(self._bytes.__getitem__, piece)).decode()
                 for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def encode(self, texts: list[str | None]) -> Iterator[array]:
-        """Token ids of each text; an empty array for null. Texts are taken in blocks of bounded memory."""
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Token ids of each text as 32-bit numbers; none for null. Texts are taken in blocks of bounded memory."""
         special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         at = 0
         while at < len(texts):
@@ -201,18 +202,12 @@ class Vocabulary:
                 block.append([[p] if k % 2 else self.split(p) for k, p in enumerate(parts)])
                 chars += len(texts[at] or "")
                 at += 1
-            if len(self.words) > self.LIMIT:
-                self.words.clear()
+            if len(self.words) > self.LIMIT:  # words learned early are the frequent ones
+                self.words = dict(islice(self.words.items(), self.LIMIT // 2))
             self.learn({w for parts in block for words in parts[::2] for w in words if w not in self.words})
             for parts in block:
-                ids = array("i")
-                for k, words in enumerate(parts):
-                    if k % 2:
-                        ids.append(self.special[words[0]])
-                    else:
-                        for found in map(self.words.__getitem__, words):
-                            ids.extend(found)
-                yield ids
+                yield b"".join([array("i", [self.special[words[0]]]).tobytes() if k % 2
+                                else b"".join(map(self.words.__getitem__, words)) for k, words in enumerate(parts)])
 
 
 def shared_file(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -240,11 +235,9 @@ def encode(docs: DataFrame, shared: Broadcast | None = None, text: str = "text",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(shared)
         for batch in batches:
-            flat, ends = array("i"), [0]
-            for found in vocabulary.encode(batch[text].to_pylist()):
-                flat.extend(found)
-                ends.append(len(flat))
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32)))
+            found = list(vocabulary.encode(batch[text].to_pylist()))
+            ends = np.cumsum([0, *map(len, found)]) // 4
+            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
             rest = batch.drop_columns([text])
             yield pa.RecordBatch.from_arrays([*rest.columns, column], [*rest.schema.names, ids])
 
