@@ -8,10 +8,11 @@ into six numbers; bit counts of two signatures give the share of equal bits,
 and with chance agreement taken off, an estimate of the similarity that spares
 most wrong candidates the full comparison.
 
-Links are sought in two passes, so that a large group of near copies costs one
-comparison per member and no link is lost: first every document is compared
-with the smallest id of each of its buckets; then only pairs that share a
-bucket but are not connected yet.
+A large group of near copies costs about one comparison per member, and no link
+between groups is lost: first every document is compared with one that heads
+most of its buckets, then the components that meet in a bucket by one document
+each until none join, and at last all pairs that share a bucket but are still
+not connected.
 """
 
 from __future__ import annotations
@@ -147,19 +148,38 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     likely = ((100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
               & (_estimate("planes_a", "planes_b") >= LEAST_ESTIMATE))
-    to_first = buckets.where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    hopeful = to_first.join(side(signs, "a"), "a").join(side(signs, "b"), "b").where(likely).select("a", "b")
-    links = saved(_linked(hopeful, texts, percent), "links")
-    reached = saved(connected_components(links, "a", "b"), "reached")
-
-    # What shares a bucket but no component yet.
-    placed = (buckets.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = saved(placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi").join(signs, "doc_id"),
-                  "apart")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        hopeful = pairs.join(side(signs, "a"), "a").join(side(signs, "b"), "b").where(likely).select("a", "b")
+        return saved(_linked(hopeful, texts, percent), "links")
+
+    def apart(reached: DataFrame) -> DataFrame:
+        """The rows of buckets whose documents are not all connected yet, with their components."""
+        placed = (buckets.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+        mixed = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+        return saved(placed.join(mixed.where("first < last").select("bucket", "first"), "bucket"), "apart")
+
+    # Each document with the one that is first in most of its buckets.
+    nearest = (buckets.where("doc_id != b").groupBy("doc_id", "b").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy(F.col("doc_id").alias("a")).agg(F.max(F.struct("n", (-F.col("b")).alias("first"))).alias("best"))
+               .select("a", (-F.col("best.first")).alias("b")))
+    links = confirmed(nearest)
+    while True:
+        reached = saved(connected_components(links, "a", "b"), "reached")
+        rest = apart(reached)
+        # One document of each component in a bucket with one of the bucket's first component.
+        heads = rest.groupBy("bucket", "component", "first").agg(F.min("doc_id").alias("doc_id"))
+        firsts = heads.where("component = first").select("bucket", F.col("doc_id").alias("b"))
+        new = confirmed(heads.where("component > first").select("bucket", F.col("doc_id").alias("a"))
+                        .join(firsts, "bucket").select("a", "b").distinct())
+        if new.isEmpty():
+            break
+        links = links.unionByName(new)
+
+    # Whatever shares a bucket and is still apart is compared in full.
+    rest = saved(rest.drop("first").join(signs, "doc_id"), "apart-signed")
     # The estimate is part of the join's condition: unlikely pairs never leave it.
-    across = (side(apart, "a", "bucket").join(side(apart, "b", "bucket"), "bucket")
+    across = (side(rest, "a", "bucket").join(side(rest, "b", "bucket"), "bucket")
               .where((F.col("component_a") > F.col("component_b")) & likely).select("a", "b").distinct())
     more = saved(_linked(across, texts, percent), "more-links")
     if not more.isEmpty():
