@@ -165,13 +165,21 @@ def _with_curve(lexicon: Lexicon, rows: DataFrame) -> Lexicon:
         return lexicon
     found = found[np.lexsort(found.T)]
     x, wanted = np.column_stack([np.ones(len(found)), found[:, :2]]), found[:, 2]
-    curve = np.zeros(3)
+    curve = _logistic(x, wanted)
+    while (curve[1:] < 0).any():  # more weight never makes a text less toxic
+        x[:, 1:] *= curve[1:] > 0
+        curve = _logistic(x, wanted)
+    lexicon.curve = tuple(curve.tolist())
+    return lexicon
+
+
+def _logistic(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    curve = np.zeros(x.shape[1])
     for _ in range(50):
         odds = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
         slope = x.T @ (wanted - odds) - 0.01 * curve
-        curve += np.linalg.solve(x.T @ (x * (odds * (1 - odds))[:, None]) + 0.01 * np.eye(3), slope)
-    lexicon.curve = tuple(curve.tolist())
-    return lexicon
+        curve += np.linalg.solve(x.T @ (x * (odds * (1 - odds))[:, None]) + 0.01 * np.eye(len(curve)), slope)
+    return np.where(np.abs(curve) < 1e-9, 0.0, curve)
 
 
 def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
