@@ -13,10 +13,10 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-TRENDING_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}$"
-PLAIN_INTEGER = r"^[0-9]+$"
-GROUPED_INTEGER = r"^[0-9]{1,3}(,[0-9]{3})+$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
+TRENDING_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
+PLAIN_INTEGER = r"^[0-9]+\z"
+GROUPED_INTEGER = r"^[0-9]{1,3}(,[0-9]{3})+\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trending_day(text: Column | str) -> Column:
@@ -76,8 +76,9 @@ def tag_list(text: Column | str) -> Column:
 
 
 def instant(text: Column | str) -> Column:
-    """An ISO-8601 instant such as 2021-03-01T10:11:12.000Z; null if it does not parse."""
-    return _col(text).try_cast("timestamp")
+    """An ISO-8601 instant such as 2021-03-01T10:11:12.000Z; null if it does not parse or lacks its date or time."""
+    c = _col(text)
+    return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]"), c.try_cast("timestamp"))
 
 
 def empty_to_null(text: Column | str) -> Column:

@@ -30,6 +30,10 @@ def csv_options(multi_line: bool = True, keep_empty: bool = True) -> dict[str, s
     return opts
 
 
+# Streams otherwise pass over files a week older than the newest one they have seen.
+ANY_AGE = "36500d"
+
+
 def positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
@@ -45,7 +49,7 @@ def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
     record; otherwise header records are included.
     """
     pin_utc(spark)
-    reader = spark.readStream if stream else spark.read
+    reader = spark.readStream.option("maxFileAge", ANY_AGE) if stream else spark.read
     reader = reader.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
     reader = reader.option("recursiveFileLookup", "true").option("header", str(skip_header).lower())
     if stream and max_files:
@@ -60,23 +64,25 @@ def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
     )
 
 
-def file_headers(spark: SparkSession, root: str, *, width: int = 64,
-                 glob: str | None = "*.csv") -> DataFrame:
-    """(source_file, header) for every CSV file below ``root``: its first line, split as CSV.
+def first_lines(spark: SparkSession, root: str, *, glob: str | None = "*.csv") -> DataFrame:
+    """(source_file, line) for every CSV file below ``root``: its first line.
 
     Read with the text source, which only splits lines: the first line of a
-    file is the first row of the split starting at offset 0. The line is then
-    tokenized by ``from_csv`` with the same quoting rules as the data.
+    file is the first row of the split starting at offset 0.
     """
     reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     text = reader.text(root)
-    first = (text.select(F.col("_metadata.file_path").alias("source_file"),
-                         F.col("_metadata.file_block_start").alias("block_start"), "value")
-             .withColumn("_line_id", F.monotonically_increasing_id())
-             .where(F.col("block_start") == 0)
-             .groupBy("source_file").agg(F.min_by("value", "_line_id").alias("line")))
+    return (text.select(F.col("_metadata.file_path").alias("source_file"),
+                        F.col("_metadata.file_block_start").alias("block_start"), "value")
+            .withColumn("_line_id", F.monotonically_increasing_id())
+            .where(F.col("block_start") == 0)
+            .groupBy("source_file").agg(F.min_by("value", "_line_id").alias("line")))
+
+
+def parsed_headers(first: DataFrame, width: int) -> DataFrame:
+    """(source_file, header) from ``first_lines``, tokenized with the same quoting rules as the data."""
     opts = {k: v for k, v in csv_options(multi_line=False, keep_empty=True).items() if k != "mode"}
     parsed = F.from_csv("line", ", ".join(f"_c{i} STRING" for i in range(width)), opts)
     return first.select("source_file", F.array(*[parsed[f"_c{i}"] for i in range(width)]).alias("header"))
@@ -119,20 +125,24 @@ def align_by_header(lines: DataFrame, columns: Sequence[str] = STAT_COLUMNS,
 
 
 def read_statistics_csv(spark: SparkSession, root: str, columns: Sequence[str] = STAT_COLUMNS, *,
-                        width: int = 64, multi_line: bool = True, keep_empty: bool = True,
+                        multi_line: bool = True, keep_empty: bool = True,
                         glob: str | None = "*.csv",
                         per_file: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
     """Read every statistics CSV file below ``root``, each under its own header.
 
     The CSV is parsed once, with each file's header record dropped by the
     reader; the headers come from a line-only text scan of the files' first
-    lines, joined back as a small per-file table.
+    lines, joined back as a small per-file table. The widest header sets how
+    many columns are parsed, so no file loses any.
     ``per_file`` maps column names to functions of the file path; they are
     evaluated on the per-file table, once per file.
     """
+    first = first_lines(spark, root, glob=glob).checkpoint()
+    width = first.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 0
+    width = max(width + 1, len(columns))
     lines = scan_csv_lines(spark, root, width=width, multi_line=multi_line,
                            keep_empty=keep_empty, glob=glob, skip_header=True)
-    headers = file_headers(spark, root, width=width, glob=glob)
+    headers = parsed_headers(first, width)
     if per_file:
         headers = headers.withColumns({name: fn(F.col("source_file")) for name, fn in per_file.items()})
     if header_table_fits_broadcast(spark, root, width):

@@ -2,33 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from vidlake.session import pin_utc
-from vidlake.sources import fs
-from vidlake.sources.files import size_setting
-
-# Tables smaller than this are left as they are; splitting them costs more than it saves.
-SPREAD_MIN_BYTES = 4 << 20
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``.
 
-    A table whose files give fewer scan splits than the cluster has cores (for
-    example one large file) is spread round-robin over the cores once after
-    the scan, so validation and partial aggregation run in parallel. A table
-    stored as many files or large ones, as any large table is, is returned as
-    scanned, with no extra shuffle.
-    """
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` as scanned: Spark splits large files and groups small ones."""
     pin_utc(spark)
-    path = f"{folder.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if not spread:
-        return df
-    sizes = [length for _, length in fs.list_files(spark, path)]
-    split = size_setting(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    splits = sum(max(1, math.ceil(s / split)) for s in sizes)
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores) if sum(sizes) >= SPREAD_MIN_BYTES and splits < cores else df
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
