@@ -8,6 +8,8 @@ round (convergence tests).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, functions as F
 
 
@@ -47,22 +49,28 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     Components in MapReduce and Beyond", 2014) converge in O(log^2 n) rounds
     whatever the diameter. The fixed point is a set of stars: every edge
     points from a node to its component's smallest node, each node has at most
-    one such edge and no centre has one, which is tested exactly each round.
-    Only two counts per round reach the driver.
+    one such edge and no centre has one, which is tested exactly before each round.
+    Only one count per round reaches the driver.
     """
-    nodes = (edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node")))
-             .where(F.col("node").isNotNull()).distinct().checkpoint())
-    current = (edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
-               .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    # A node without any neighbour is an edge to itself.
+    start = (edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"))
+             .where(F.col("a").isNotNull()).distinct().checkpoint())
+    current = start.where("a != b")
     for _ in range(max_rounds):
+        if _all_stars(current):
+            labels = [current, start.select("a", "a"), start.select("b", "b")]
+            return (reduce(DataFrame.union, labels).toDF("node", "component")
+                    .groupBy("node").agg(F.min("component").alias("component")))
         current = _small_star(_large_star(current)).checkpoint()
-        centres_with_edges = current.join(current.select(F.col("a").alias("b")).distinct(), "b").limit(1).count()
-        repeated_sources = current.groupBy("a").count().where(F.col("count") > 1).limit(1).count()
-        if centres_with_edges == 0 and repeated_sources == 0:
-            break
-    pointed = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return (nodes.join(pointed, "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    raise RuntimeError(f"components are not complete after {max_rounds} rounds")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node points to one other at most, and never to one that points on."""
+    ends = (edges.select(F.col("a").alias("node"), F.lit(1).alias("points"), F.lit(0).alias("pointed_at"))
+            .unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("points"), F.lit(1).alias("pointed_at"))))
+    return (ends.groupBy("node").agg(F.sum("points").alias("points"), F.max("pointed_at").alias("pointed_at"))
+            .where("points + pointed_at > 1 and points > 0").agg(F.count(F.lit(1))).first()[0] == 0)
 
 
 def _component_pagerank(total_nodes: int, damping: float, tolerance: float):
@@ -90,6 +98,8 @@ def _component_pagerank(total_nodes: int, damping: float, tolerance: float):
             x = nxt
             if done:
                 break
+        else:
+            raise RuntimeError("PageRank of a component did not converge")
         return pd.DataFrame({"node": nodes, "score": x * (n / total_nodes)})
 
     return solve
@@ -155,5 +165,5 @@ def _distributed_pagerank(both: DataFrame, total: int, damping: float, tolerance
         scores = new.select("node", "score")
         done += steps_per_check
         if worst is None or worst <= tolerance:
-            break
-    return scores
+            return scores
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} steps")

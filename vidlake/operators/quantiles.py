@@ -15,6 +15,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from vidlake.session import ensure_checkpoint_dir
+
 
 def _on(keys: Sequence[str], left: DataFrame, right: DataFrame) -> Column:
     conds = [left[k].eqNullSafe(right[k]) for k in keys]
@@ -27,17 +29,20 @@ def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
 
     Same definition as SQL ``percentile``/``quantile_cont``: position
     (n - 1) * q between the closest ranks. Nulls are ignored; a group with no
-    value gets no row. The input is read more than once (range sampling,
-    counts, ranks), so pass a materialized frame when it is costly to compute.
+    value gets no row. The ordered values are checkpointed, so that counts and
+    ranks see the same partitions. The input is read twice (range sampling,
+    ordering), so pass a materialized frame when it is costly to compute.
     """
     keys = list(keys)
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     vals = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
     ordered = (vals.repartitionByRange(n_parts, *keys, "_v")
                .sortWithinPartitions(*keys, "_v")
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id()))
+               .withColumn("_mid", F.monotonically_increasing_id())
+               .checkpoint())
     per_part = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_m0"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     per_part = per_part.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))
@@ -47,23 +52,15 @@ def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
            .withColumn("_frac", F.col("_at") - F.col("_lo")))
     pp = per_part.alias("pp")
     o = ordered.alias("o")
-    ranked = o.join(F.broadcast(pp), _on(["_pid"] + keys, o, pp)).select(
+    ranked = o.join(pp, _on(["_pid"] + keys, o, pp)).select(
         *[F.col(f"o.{k}").alias(k) for k in keys], F.col("o._v").alias("_v"),
         (F.col("pp._off") + F.col("o._mid") - F.col("pp._m0")).alias("_rank"))
     r = ranked.alias("r")
-    p = pos.alias("p")
-    picked = r.join(F.broadcast(p), _on(keys, r, p)).where(
+    p = (pos if keys else F.broadcast(pos)).alias("p")  # without keys it is a single row
+    picked = r.join(p, _on(keys, r, p)).where(
         (F.col("r._rank") == F.col("p._lo")) | (F.col("r._rank") == F.col("p._hi")))
     agg = picked.groupBy(*[F.col(f"r.{k}").alias(k) for k in keys]).agg(
         F.max(F.when(F.col("r._rank") == F.col("p._lo"), F.col("r._v"))).cast("double").alias("_vlo"),
         F.max(F.when(F.col("r._rank") == F.col("p._hi"), F.col("r._v"))).cast("double").alias("_vhi"),
         F.first("p._frac").alias("_frac"))
     return agg.select(*keys, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(alias))
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` treating null as equal to null, keeping one copy of each key."""
-    l, r = left.alias("_l"), right.alias("_r")
-    cond = _on(keys, l, r)
-    rest = [F.col(f"_r.{c}") for c in right.columns if c not in keys]
-    return l.join(r, cond, how).select(*[F.col(f"_l.{c}") for c in left.columns], *rest)
