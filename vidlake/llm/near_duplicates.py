@@ -106,15 +106,22 @@ def _confirm(similarity_percent: int):
                 own = shingles(text_a.as_py(), table)
                 common = len(np.intersect1d(own, pivot, assume_unique=True))
                 keep.append(100 * common >= similarity_percent * (len(own) + len(pivot) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(["of_a", "of_b"]).filter(pa.array(keep, pa.bool_()))
     return check
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """of_a and of_b, the components of documents a and b, where the full shingle sets of a and b are similar enough."""
     with_texts = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                   .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-    return with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a long, b long")
+    return with_texts.select("of_a", "of_b", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "of_a long, of_b long")
+
+
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """``rows`` with each component replaced by the one that it became part of."""
+    into = merges.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return (rows.join(into, "component", "left")
+            .withColumn("component", F.coalesce("into", "component")).drop("into"))
 
 
 def components(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -148,14 +155,14 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     likely = ((100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
               & (_estimate("planes_a", "planes_b") >= LEAST_ESTIMATE))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
-        hopeful = pairs.join(side(signs, "a"), "a").join(side(signs, "b"), "b").where(likely).select("a", "b")
+        hopeful = (pairs.join(side(signs, "a"), "a").join(side(signs, "b"), "b").where(likely)
+                   .select("a", "b", "of_a", "of_b"))
         return saved(_linked(hopeful, texts, percent), "links")
 
-    def apart(reached: DataFrame) -> DataFrame:
-        """The rows of buckets whose documents are not all connected yet, with their components."""
-        placed = (buckets.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                  .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    def apart(placed: DataFrame) -> DataFrame:
+        """The rows of buckets whose documents are not all in one component yet."""
         mixed = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
         return saved(placed.join(mixed.where("first < last").select("bucket", "first"), "bucket"), "apart")
 
@@ -163,30 +170,35 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
     nearest = (buckets.where("doc_id != b").groupBy("doc_id", "b").agg(F.count(F.lit(1)).alias("n"))
                .groupBy(F.col("doc_id").alias("a")).agg(F.max(F.struct("n", (-F.col("b")).alias("first"))).alias("best"))
                .select("a", (-F.col("best.first")).alias("b")))
-    links = confirmed(nearest)
+    links = confirmed(nearest.select("a", "b", F.col("a").alias("of_a"), F.col("b").alias("of_b")))
+    rest = buckets.select("bucket", "doc_id", F.col("doc_id").alias("component"))
+    merges = []
     while True:
-        reached = saved(connected_components(links, "a", "b"), "reached")
-        rest = apart(reached)
+        # Only components that a new link joins take part; buckets that are all one component are done with.
+        merges.append(saved(connected_components(links, "of_a", "of_b"), "merges"))
+        rest = apart(_merged(rest.select("bucket", "doc_id", "component"), merges[-1]))
         # One document of each component in a bucket with one of the bucket's first component.
         heads = rest.groupBy("bucket", "component", "first").agg(F.min("doc_id").alias("doc_id"))
-        firsts = heads.where("component = first").select("bucket", F.col("doc_id").alias("b"))
-        new = confirmed(heads.where("component > first").select("bucket", F.col("doc_id").alias("a"))
-                        .join(firsts, "bucket").select("a", "b").distinct())
-        if new.isEmpty():
+        firsts = heads.where("component = first").select("bucket", F.col("doc_id").alias("b"), F.col("first").alias("of_b"))
+        others = heads.where("component > first").select("bucket", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+        links = confirmed(others.join(firsts, "bucket").select("a", "b", "of_a", "of_b").distinct())
+        if links.isEmpty():
             break
-        links = links.unionByName(new)
 
     # Whatever shares a bucket and is still apart is compared in full.
     rest = saved(rest.drop("first").join(signs, "doc_id"), "apart-signed")
     # The estimate is part of the join's condition: unlikely pairs never leave it.
     across = (side(rest, "a", "bucket").join(side(rest, "b", "bucket"), "bucket")
-              .where((F.col("component_a") > F.col("component_b")) & likely).select("a", "b").distinct())
+              .where((F.col("component_a") > F.col("component_b")) & likely)
+              .select("a", "b", F.col("component_a").alias("of_a"), F.col("component_b").alias("of_b")).distinct())
     more = saved(_linked(across, texts, percent), "more-links")
     if not more.isEmpty():
-        reached = connected_components(links.unionByName(more), "a", "b")
+        merges.append(connected_components(more, "of_a", "of_b"))
 
-    placed_classes = saved(classes.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                           .select("digest", F.coalesce("component", "doc_id").alias("component_id")), "placed")
+    placed = classes.withColumnRenamed("doc_id", "component")
+    for merge in merges:
+        placed = _merged(placed, merge)
+    placed_classes = saved(placed.select("digest", F.col("component").alias("component_id")), "placed")
     return (signed.select("doc_id", "n_shingles", "digest").join(placed_classes, "digest", "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
