@@ -16,7 +16,6 @@ def _col(c: Column | str) -> Column:
 TRENDING_DATE_PATTERN = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{2}\z"
 PLAIN_INTEGER = r"^[0-9]+\z"
 GROUPED_INTEGER = r"^[0-9]{1,3}(,[0-9]{3})+\z"
-SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def trending_day(text: Column | str) -> Column:
@@ -49,12 +48,6 @@ def plain_integer(text: Column | str, type_name: str = "bigint") -> Column:
     return F.when(is_digits(c), c.try_cast(type_name))
 
 
-def signed_integer(text: Column | str, type_name: str = "int") -> Column:
-    """An integer with optional sign; null for anything else."""
-    c = _col(text)
-    return F.when(c.rlike(SIGNED_INTEGER), c.try_cast(type_name))
-
-
 def flag(text: Column | str) -> Column:
     """Exactly 'True' or 'False' to a boolean; null otherwise."""
     c = _col(text)

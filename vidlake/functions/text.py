@@ -61,8 +61,3 @@ def with_normalized_key(df: DataFrame, column: str, key: str) -> DataFrame:
     keys = (df.select(column).where(F.col(column).isNotNull()).distinct()
             .select(column, normalized_key(column).alias(key)))
     return df.join(keys, column, "left")
-
-
-def tag_key(tag: Column) -> Column:
-    """A tag as compared across videos: NFC, trimmed, case-folded."""
-    return normalized_key(tag)

@@ -123,11 +123,6 @@ def typed_statistics_frame(spark: SparkSession, tables: str) -> DataFrame:
     return typed_lines(lines_from_tables(spark, tables))
 
 
-def quarantine_frame(spark: SparkSession, tables: str) -> DataFrame:
-    """Lines set aside by validation, computed without writing."""
-    return quarantined_lines(lines_from_tables(spark, tables))
-
-
 def validate_statistics(spark: SparkSession, tables: str, typed_path: str, quarantine_path: str) -> None:
     """Publish the typed table (by region) and the quarantine table in one pass over the lines.
 
