@@ -11,8 +11,10 @@ most wrong candidates the full comparison.
 A large group of near copies costs about one comparison per member, and no link
 between groups is lost: first every document is compared with one that heads
 most of its buckets, then the components that meet in a bucket by one document
-each until none join, and at last all pairs that share a bucket but are still
-not connected.
+each until none join, and at last whatever shares a bucket but is still not
+connected. Edited copies of one text are often almost similar enough, in numbers
+that grow with the square of their group; ten times longer signatures, made for
+these documents alone, rule such pairs out before any text is compared.
 """
 
 from __future__ import annotations
@@ -29,8 +31,9 @@ from vidlake.operators.graph import connected_components
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 50, 6
-PLANES, SIGNED = 2, 192  # bits kept of each minimum; number of minima in the signature
-LEAST_ESTIMATE = 0.5  # over six standard errors below the threshold
+PLANES = 2  # bits kept of each minimum
+SIGNED, LONG_SIGNED = 192, 3072  # number of minima in the signature and in the long one
+MARGIN, LONG_MARGIN = 0.25, 0.04  # six and five standard errors of the estimates
 
 
 def shingles(text: str | None, table: WordHashes) -> np.ndarray:
@@ -48,10 +51,29 @@ def _minima(found: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.n
     return out
 
 
+def _functions(number: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and offsets of hash functions."""
+    rng = np.random.default_rng(seed)
+    return (rng.integers(0, 2 ** 31, number, np.uint32) * np.uint32(2) + np.uint32(1),
+            rng.integers(0, 2 ** 32, number, np.uint32))
+
+
+def _packed(minima: np.ndarray) -> np.ndarray:
+    """The lowest bits of the minima, 64 to a number, one plane after the other."""
+    mixed = minima ^ (minima >> np.uint32(15))
+    return np.concatenate([np.packbits((mixed >> np.uint32(k)) & np.uint32(1)).view(np.int64) for k in range(PLANES)])
+
+
+def _sign_long(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    factors, offsets = _functions(LONG_SIGNED, 21)
+    table = WordHashes()
+    for batch in batches:
+        planes = [_packed(_minima(shingles(text.as_py(), table), factors, offsets)) for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(planes, pa.list_(pa.int64()))], ["doc_id", "planes"])
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rng = np.random.default_rng(20)
-    factors = rng.integers(0, 2 ** 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
-    offsets = rng.integers(0, 2 ** 32, BANDS * BAND_ROWS, np.uint32)
+    factors, offsets = _functions(BANDS * BAND_ROWS, 20)
     table = WordHashes()
     for batch in batches:
         sizes, digests, planes, bands = [], [], [], []
@@ -65,9 +87,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             digests.append(blake2b(found.tobytes(), digest_size=16).digest())
             minima = _minima(found, factors, offsets)
-            mixed = minima ^ (minima >> np.uint32(15))
-            planes.append(np.concatenate([np.packbits((mixed[:SIGNED] >> np.uint32(k)) & np.uint32(1)).view(np.int64)
-                                          for k in range(PLANES)]))
+            planes.append(_packed(minima[:SIGNED]))
             keys = run_hashes(np.concatenate([np.arange(BANDS, dtype=np.uint64)[:, None],
                                               minima.reshape(BANDS, BAND_ROWS)], axis=1, dtype=np.uint64).ravel(),
                               BAND_ROWS + 1)[::BAND_ROWS + 1]
@@ -78,12 +98,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "digest", "planes", "bands"])
 
 
-def _estimate(a: str, b: str) -> Column:
-    """Similarity estimated from two packed signatures, corrected for minima that agree in the kept bits by chance."""
-    per_plane = SIGNED // 64
-    unequal = [F.bit_count(_any_bit([F.get(a, F.lit(k + p * per_plane)).bitwiseXOR(F.get(b, F.lit(k + p * per_plane)))
-                                     for p in range(PLANES)])) for k in range(per_plane)]
-    agreeing = 1 - sum(unequal[1:], unequal[0]) / SIGNED
+def _estimate(a: str, b: str, signed: int, used: int) -> Column:
+    """Similarity estimated from two packed signatures, corrected for minima that agree in the kept bits by chance.
+
+    The signatures hold ``signed`` minima, of which the first ``used`` are compared.
+    """
+    per_plane = signed // 64
+
+    def unequal(k: Column) -> Column:
+        return F.bit_count(_any_bit([F.get(a, k + p * per_plane).bitwiseXOR(F.get(b, k + p * per_plane))
+                                     for p in range(PLANES)]))
+
+    if used <= SIGNED:
+        differing = sum((unequal(F.lit(k)) for k in range(1, used // 64)), unequal(F.lit(0)))
+    else:  # a loop: written out, the generated method would be too long for the JVM to compile
+        differing = F.aggregate(F.sequence(F.lit(0), F.lit(used // 64 - 1)), F.lit(0), lambda n, k: n + unequal(k))
+    agreeing = 1 - differing / used
     chance = 2.0 ** -PLANES
     return (agreeing - chance) / (1 - chance)
 
@@ -153,11 +183,14 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
         return df.select(*more, *[F.col(c).alias(x if c == "doc_id" else f"{c}_{x}")
                                   for c in df.columns if c not in more])
 
-    likely = ((100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-              & (_estimate("planes_a", "planes_b") >= LEAST_ESTIMATE))
+    like_sized = 100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b")
+
+    def likely(signed: int, used: int, margin: float) -> Column:
+        return _estimate("planes_a", "planes_b", signed, used) >= percent / 100 - margin
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        hopeful = (pairs.join(side(signs, "a"), "a").join(side(signs, "b"), "b").where(likely)
+        hopeful = (pairs.join(side(signs, "a"), "a").join(side(signs, "b"), "b")
+                   .where(like_sized & likely(SIGNED, SIGNED, MARGIN))
                    .select("a", "b", "of_a", "of_b"))
         return saved(_linked(hopeful, texts, percent), "links")
 
@@ -185,11 +218,15 @@ def components(docs: DataFrame, percent: int = 75) -> DataFrame:
         if links.isEmpty():
             break
 
-    # Whatever shares a bucket and is still apart is compared in full.
-    rest = saved(rest.drop("first").join(signs, "doc_id"), "apart-signed")
-    # The estimate is part of the join's condition: unlikely pairs never leave it.
+    # Whatever shares a bucket and is still apart is compared by long signatures, and in full if those are alike.
+    long_signs = saved(texts.join(rest.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "text")
+                       .mapInArrow(_sign_long, "doc_id long, planes array<long>"), "long-signatures")
+    rest = saved(rest.drop("first").join(signs.select("doc_id", "n_shingles"), "doc_id").join(long_signs, "doc_id"),
+                 "apart-signed")
+    # The estimates are part of the join's condition, the cheaper one first: unlikely pairs never leave it.
     across = (side(rest, "a", "bucket").join(side(rest, "b", "bucket"), "bucket")
-              .where((F.col("component_a") > F.col("component_b")) & likely)
+              .where((F.col("component_a") > F.col("component_b")) & like_sized
+                     & likely(LONG_SIGNED, SIGNED, MARGIN) & likely(LONG_SIGNED, LONG_SIGNED, LONG_MARGIN))
               .select("a", "b", F.col("component_a").alias("of_a"), F.col("component_b").alias("of_b")).distinct())
     more = saved(_linked(across, texts, percent), "more-links")
     if not more.isEmpty():
