@@ -148,3 +148,12 @@ def test_incremental_clean_in_one_file_batches(spark, tmp_path):
     assert rows(out, ["video_id", "region"]) == [("v0", "de"), ("v1", "fr"), ("v2", "in")]
     batches = {r["batch"] for r in spark.read.parquet(target).select("batch").distinct().collect()}
     assert len(batches) == 3
+
+
+def test_incremental_clean_keeps_lines_of_very_wide_files(spark, tmp_path):
+    src, target, ckpt = (str(tmp_path / n) for n in ("incoming", "inc", "ckpt"))
+    more = ",".join(f"extra{i}" for i in range(80))
+    write(f"{src}/region=de/a b[1].csv", f"{more},{HEADER}\n{more},{line(video_id='w1')}\n")
+    write(f"{src}/region=de/b.csv", HEADER + "\n" + line(video_id="n1") + "\n")
+    out = stream_landing.clean_statistics_incremental(spark, src, target, ckpt)
+    assert rows(out, ["video_id", "region"]) == [("n1", "de"), ("w1", "de")]

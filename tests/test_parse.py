@@ -47,3 +47,11 @@ def test_paths(spark):
 def test_normalized_key_folds_case_space_and_form(spark):
     decomposed = "Café Straße "
     assert one(spark, normalized_key(F.col("v")), decomposed) == "café strasse"
+
+
+def test_exactly_one_json_object(spark):
+    # Made-up documents, some of them broken on purpose.
+    good = ['{}', ' {"a": [1, {"b": "}"}]}\n', '{"a": "x\\"y"}']
+    bad = ['[{"a": 1}]', '{"Records": []} x{', '{"a": 1}, {"b": 2}', '{"a": 1}] x', '{"a": 1', '', '1', '"{"', "{'a': 1}", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select(parse.is_json_object("t")).collect()
+    assert [r[0] for r in rows] == [True] * len(good) + [False] * len(bad)

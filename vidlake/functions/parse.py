@@ -74,6 +74,21 @@ def instant(text: Column | str) -> Column:
     return F.when(c.rlike(r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]"), c.try_cast("timestamp"))
 
 
+def is_json_object(text: Column | str) -> Column:
+    """Whether a text is exactly one JSON object: no array, nothing after it, not cut off. False for null.
+
+    The parser stops after the first value, so the text is parsed as the first
+    element of an array that ends with the text's own hash; the hash is found
+    in its place only if the text is one whole value.
+    """
+    c = _col(text)
+    end = F.sha2(c, 256)
+    both = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), end, F.lit('"]')), "array<string>",
+                       {"allowSingleQuotes": "false"})
+    whole = (F.size(both) == 2) & (F.get(both, F.lit(1)) == end)
+    return F.coalesce(c.rlike(r"^[ \t\r\n]*\{") & whole, F.lit(False))
+
+
 def empty_to_null(text: Column | str) -> Column:
     c = _col(text)
     return F.when(c != "", c)

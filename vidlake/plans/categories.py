@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from vidlake.functions.parse import is_json_object
 from vidlake.functions.paths import file_name, uri_path
 from vidlake.layout import CATEGORY_COLUMNS, DOCUMENT_SCHEMA, LANDING, Landing
 from vidlake.operators.transforms import drop_columns, explode_items, project_category_fields
@@ -38,6 +39,13 @@ def categories_to_parquet(spark: SparkSession, source: str, target: str, files:
     return spark.read.parquet(target)
 
 
+def landed_categories_to_parquet(spark: SparkSession, landing: str, target: str, files: int = 1) -> DataFrame:
+    """The same conversion for documents that were landed as records with their ``body``."""
+    docs = parse_documents(spark.read.parquet(landing)).where("is_object").select("doc.*")
+    sinks.compact(flatten_documents(docs), target, files)
+    return spark.read.parquet(target)
+
+
 def categories_to_jsonl(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Rewrite the documents' items as JSON Lines, one whole item per line, replacing ``target``.
 
@@ -84,7 +92,7 @@ def current_objects(objects: DataFrame, prefix: str, suffix: str = ".json") -> D
 
 def parse_documents(objects: DataFrame) -> DataFrame:
     """Parse bodies; ``is_object`` tells whether the body is one JSON object."""
-    return objects.select("*", F.json_object_keys("body").isNotNull().alias("is_object"),
+    return objects.select("*", is_json_object("body").alias("is_object"),
                           F.from_json("body", DOCUMENT_SCHEMA).alias("doc"))
 
 

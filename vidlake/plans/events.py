@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from vidlake.functions.parse import is_json_object
 from vidlake.functions.paths import uri_path
 from vidlake.layout import LANDING, Landing
 from vidlake.operators.transforms import flatten_structs
@@ -22,8 +23,8 @@ from vidlake.sources import fs
 
 # Item leaves renamed to their last segment after flattening.
 ITEM_RENAMES = {"snippet.channelId": "channelId", "snippet.title": "title", "snippet.assignable": "assignable"}
-LEADING_COLUMNS = ["etag", "id", "kind", "channelId", "title", "assignable"]
-EMPTY_RUN_SCHEMA = "etag string, id string, kind string, channelId string, title string, assignable boolean"
+LEADING_COLUMNS = {"etag": "string", "id": "string", "kind": "string", "channelId": "string", "title": "string",
+                   "assignable": "boolean"}
 
 
 def fs_files(spark: SparkSession, folder: str) -> list[str]:
@@ -55,23 +56,26 @@ def document_validity(spark: SparkSession, root: str, keys: list[str]) -> DataFr
         [(fs.path_part(spark, f"{root.rstrip('/')}/{k}"), k) for k in existing], "uri string, key string")
     bodies = (spark.read.text([f"{root.rstrip('/')}/{k}" for k in existing], wholetext=True)
               .select(uri_path("_metadata.file_path").alias("uri"),
-                      F.json_object_keys("value").isNotNull().alias("ok")))
+                      is_json_object("value").alias("ok")))
     valid = bodies.join(F.broadcast(uri_key), "uri").select("key", "ok")
     return known.join(valid, "key", "left").select("key", F.coalesce("ok", F.lit(False)).alias("ok"))
 
 
 def flatten_named_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Items of the named documents with every leaf as a dotted column (schema inferred)."""
+    """Items of the named documents with every leaf as a dotted column (schema inferred).
+
+    The leading columns are always there, null where no document has them.
+    """
     docs = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(paths)
     if "items" not in docs.columns or not isinstance(docs.schema["items"].dataType, T.ArrayType) \
             or not isinstance(docs.schema["items"].dataType.elementType, T.StructType):
-        return spark.createDataFrame([], EMPTY_RUN_SCHEMA)
+        return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in LEADING_COLUMNS.items()))
     items = docs.select(F.explode("items").alias("item")).select("item.*")
     flat = flatten_structs(items)
     flat = flat.withColumnsRenamed({k: v for k, v in ITEM_RENAMES.items() if k in flat.columns})
-    lead = [c for c in LEADING_COLUMNS if c in flat.columns]
-    rest = sorted(c for c in flat.columns if c not in lead)
-    return flat.select(*[F.col(f"`{c}`") for c in lead + rest])
+    flat = flat.withColumns({c: F.lit(None).cast(t) for c, t in LEADING_COLUMNS.items() if c not in flat.columns})
+    rest = sorted(c for c in flat.columns if c not in LEADING_COLUMNS)
+    return flat.select(*[F.col(f"`{c}`") for c in [*LEADING_COLUMNS, *rest]])
 
 
 def categories_on_event(spark: SparkSession, events: DataFrame, root: str, target: str,

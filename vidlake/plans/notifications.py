@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from vidlake.functions.parse import is_json_object
 from vidlake.functions.paths import decode_object_key
 from vidlake.layout import EVENT_PAYLOAD_SCHEMA
 from vidlake.operators.quantiles import exact_quantile
@@ -12,9 +13,7 @@ from vidlake.sources.tables import read_table
 
 def payload_is_valid(payload: F.Column) -> F.Column:
     """The payload is one JSON object holding a Records array."""
-    keys = F.json_object_keys(payload)
-    parsed = F.from_json(payload, EVENT_PAYLOAD_SCHEMA)
-    return keys.isNotNull() & F.array_contains(keys, "Records") & parsed["Records"].isNotNull()
+    return is_json_object(payload) & F.from_json(payload, EVENT_PAYLOAD_SCHEMA)["Records"].isNotNull()
 
 
 def event_records(events: DataFrame) -> DataFrame:

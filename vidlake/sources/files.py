@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from vidlake.functions.parse import is_json_object
 from vidlake.layout import DOCUMENT_SCHEMA, STAT_COLUMNS
-from vidlake.session import pin_utc
+from vidlake.session import pin_utc, work_path
 from vidlake.sources import fs
 
 # A value no CSV field holds; used as the null marker so that an empty quoted
@@ -38,33 +40,22 @@ def positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
-def scan_csv_lines(spark: SparkSession, root: str, *, width: int = 64,
+def scan_csv_lines(spark: SparkSession, root: str | list[str], *, width: int,
                    multi_line: bool = True, keep_empty: bool = True,
-                   glob: str | None = "*.csv", stream: bool = False,
-                   skip_header: bool = False, max_files: int | None = None) -> DataFrame:
-    """Every record of every CSV file under ``root`` at any depth, by position.
+                   glob: str | None = "*.csv") -> DataFrame:
+    """Every record but the header of every CSV file under ``root`` at any depth, by position.
 
-    Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI) and
-    ``block_start``. With ``skip_header`` the reader drops each file's first
-    record; otherwise header records are included.
+    Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI).
     """
     pin_utc(spark)
-    reader = spark.readStream.option("maxFileAge", ANY_AGE) if stream else spark.read
-    reader = reader.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
-    reader = reader.option("recursiveFileLookup", "true").option("header", str(skip_header).lower())
-    if stream and max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    reader = spark.read.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
+    reader = reader.option("recursiveFileLookup", "true").option("header", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(root)
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
+    return reader.csv(root).select("*", F.col("_metadata.file_path").alias("source_file"))
 
 
-def first_lines(spark: SparkSession, root: str, *, glob: str | None = "*.csv") -> DataFrame:
+def first_lines(spark: SparkSession, root: str | list[str], *, glob: str | None = "*.csv") -> DataFrame:
     """(source_file, line) for every CSV file below ``root``: its first line.
 
     Read with the text source, which only splits lines: the first line of a
@@ -88,47 +79,30 @@ def parsed_headers(first: DataFrame, width: int) -> DataFrame:
     return first.select("source_file", F.array(*[parsed[f"_c{i}"] for i in range(width)]).alias("header"))
 
 
-def align_by_header(lines: DataFrame, columns: Sequence[str] = STAT_COLUMNS,
-                    width: int = 64, headers: DataFrame | None = None) -> DataFrame:
+def align_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     """Map positional CSV records to named columns using each file's own header.
 
     Values are matched by header name, so files with reordered columns line
-    up, and a column missing from a file's header is null for its rows. With
-    ``headers`` (one row per file, from ``file_headers``) the lines must have
-    been read without their header records. Without it, as for a streaming
-    micro-batch, the header of a file is its first record: the smallest
-    generated id in the split that starts at offset 0. Either way the header
-    table has one row per file and joins back without shuffling the lines
-    once it is broadcast.
+    up, and a column missing from a file's header is null for its rows.
+    ``headers`` has one row per file; its further columns are added to the
+    file's lines. It joins without shuffling the lines once it is broadcast.
     """
-    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
     # Each column's position in a file's header is computed once per file on the header table;
     # per line the value is then a constant-time array lookup.
     positions = {f"_pos{i}": F.array_position(F.col("header"), name).cast("int") - 1
                  for i, name in enumerate(columns)}
     named = [F.get(F.col("_fields"), F.col(f"_pos{i}")).alias(name) for i, name in enumerate(columns)]
-    if headers is not None:
-        # Lines were read with their header records dropped; headers come from a separate small table,
-        # which may carry further per-file columns (computed once per file, not per line).
-        extra = [c for c in headers.columns if c not in ("source_file", "header")]
-        joined = lines.withColumn("_fields", fields).join(headers.withColumns(positions), "source_file")
-        return joined.select(*named, "source_file", *extra)
-    with_id = lines.withColumn("_record_id", F.monotonically_increasing_id()).withColumn("_fields", fields)
-    found = (with_id.where(F.col("block_start") == 0)
-             .groupBy("source_file")
-             .agg(F.min_by(F.struct(F.col("_record_id").alias("header_id"), F.col("_fields").alias("header")),
-                           F.col("_record_id")).alias("h"))
-             .select("source_file", "h.header_id", "h.header")
-             .withColumns(positions))
-    joined = with_id.join(found, "source_file").where(F.col("_record_id") != F.col("header_id"))
-    return joined.select(*named, "source_file")
-
-
-def read_statistics_csv(spark: SparkSession, root: str, columns: Sequence[str] = STAT_COLUMNS, *,
+    extra = [c for c in headers.columns if c not in ("source_file", "header")]
+    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
+    joined = lines.withColumn("_fields", fields).join(headers.withColumns(positions), "source_file")
+    return joined.select(*named, "source_file", *extra)
+
+
+def read_statistics_csv(spark: SparkSession, root: str | list[str], columns: Sequence[str] = STAT_COLUMNS, *,
                         multi_line: bool = True, keep_empty: bool = True,
                         glob: str | None = "*.csv",
                         per_file: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
-    """Read every statistics CSV file below ``root``, each under its own header.
+    """Read every statistics CSV file below ``root``, or the listed files, each under its own header.
 
     The CSV is parsed once, with each file's header record dropped by the
     reader; the headers come from a line-only text scan of the files' first
@@ -141,20 +115,20 @@ def read_statistics_csv(spark: SparkSession, root: str, columns: Sequence[str] =
     width = first.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 0
     width = max(width + 1, len(columns))
     lines = scan_csv_lines(spark, root, width=width, multi_line=multi_line,
-                           keep_empty=keep_empty, glob=glob, skip_header=True)
+                           keep_empty=keep_empty, glob=glob)
     headers = parsed_headers(first, width)
     if per_file:
         headers = headers.withColumns({name: fn(F.col("source_file")) for name, fn in per_file.items()})
     if header_table_fits_broadcast(spark, root, width):
         headers = F.broadcast(headers)
-    return align_by_header(lines, columns, width, headers=headers)
+    return align_by_header(lines, headers, columns, width)
 
 
 # Generous size of one header-table row: the file path, the header fields and the per-file columns.
 HEADER_ROW_BYTES = 1024
 
 
-def header_table_fits_broadcast(spark: SparkSession, root: str, width: int = 64) -> bool:
+def header_table_fits_broadcast(spark: SparkSession, root: str | list[str], width: int) -> bool:
     """Whether the one-row-per-file header table is surely under the broadcast threshold.
 
     The table's size is bounded by the number of files below ``root`` (an
@@ -164,7 +138,8 @@ def header_table_fits_broadcast(spark: SparkSession, root: str, width: int = 64)
     limit = size_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
     if limit <= 0:
         return False
-    return fs.file_count(spark, root) * (HEADER_ROW_BYTES + 32 * width) <= limit
+    files = fs.file_count(spark, root) if isinstance(root, str) else len(root)
+    return files * (HEADER_ROW_BYTES + 32 * width) <= limit
 
 
 _UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
@@ -178,35 +153,34 @@ def size_setting(setting: str) -> int:
 
 
 def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | None = DOCUMENT_SCHEMA,
-                        *, mode: str = "PERMISSIVE", glob: str | None = "*.json",
-                        recursive: bool = True) -> DataFrame:
-    """Whole-file JSON documents below a folder, one row per file.
+                        *, glob: str = "*.json") -> DataFrame:
+    """Whole-file JSON documents below a folder at any depth, one row per file that is one JSON object.
 
-    With ``schema=None`` the nested schema is inferred from all documents. In
-    PERMISSIVE mode a broken document gives a row of nulls; FAILFAST raises.
+    Other files (arrays, cut-off or empty documents, text after the object)
+    give no row. With ``schema=None`` the nested schema is inferred from all documents.
     """
     pin_utc(spark)
-    reader = spark.read.option("multiLine", "true").option("mode", mode)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
+    bodies = (spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=glob)
+              .where(is_json_object("value")))
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(root)
+        return bodies.select(F.from_json("value", schema).alias("doc")).select("doc.*")
+    # Line breaks stand only between JSON tokens, so each document fits on a line, from which a schema is inferred.
+    lines = work_path(spark, f"documents-{uuid.uuid4().hex}")
+    bodies.select(F.regexp_replace("value", r"[\r\n]", " ")).write.text(lines)
+    return spark.read.json(lines)
 
 
-def read_json_objects(spark: SparkSession, paths: Sequence[str],
-                      schema: T.StructType | None = None) -> DataFrame:
-    """Read exactly the named JSON documents, failing if one is missing or broken."""
+def read_json_objects(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
+    """Read exactly the named JSON documents, failing if one is missing or not one JSON object."""
     paths = list(dict.fromkeys(paths))
     for p in paths:
         if not fs.exists(spark, p):
             raise FileNotFoundError(p)
-    reader = spark.read.option("multiLine", "true").option("mode", "FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(paths).select("*", F.col("_metadata.file_path").alias("source_file"))
+    source = F.col("_metadata.file_path")
+    broken = F.raise_error(F.concat(F.lit("not one JSON object: "), source)).cast("boolean")
+    return (spark.read.text(paths, wholetext=True)
+            .select("value", source.alias("source_file"), F.when(is_json_object("value"), True).otherwise(broken).alias("ok"))
+            .where("ok").select(F.from_json("value", schema).alias("doc"), "source_file").select("doc.*", "source_file"))
 
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -222,9 +196,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_parquet_merged(spark: SparkSession, path: str) -> DataFrame:
+def read_parquet_merged(spark: SparkSession, path: str, text: Sequence[str] = ("region",)) -> DataFrame:
     """Partitioned Parquet under the union of its files' schemas; absent columns are null.
 
-    Conflicting types for one column make the read fail.
+    Conflicting types for one column make the read fail. Folder values of the
+    ``text`` columns are kept as they are written: ``01`` stays ``01``.
     """
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    return spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) if f.name in text else f
+                                           for f in merged])).parquet(path)
