@@ -6,7 +6,7 @@ import os
 import pytest
 
 from vidlake.operators.transforms import flatten_structs
-from vidlake.plans import categories
+from vidlake.plans import categories, events
 
 
 def item(i, title, extra=None, snippet=True):
@@ -104,3 +104,11 @@ def test_event_runs_overwrite_append_and_failures(spark, tmp_path):
     assert sorted(r["title"] for r in spark.read.parquet(target).collect()) == ["One", "Two"]
     appended = categories_on_event(spark, events, root, str(tmp_path / "log"), mode="append")
     assert appended.message_id == "m1" and len(appended.files) >= 1
+
+
+def test_event_output_always_has_its_leading_columns(spark, tmp_path):
+    path = tmp_path / "A_category_id.json"
+    path.write_text(json.dumps({"items": [{"id": "1", "snippet": {"title": "One"}}]}))
+    out = events.flatten_named_documents(spark, [str(path)])
+    assert out.columns == ["etag", "id", "kind", "channelId", "title", "assignable"]
+    assert tuple(out.first()) == (None, "1", None, None, "One", None)
