@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vidlake.llm import bpe, fingerprints, language, mixing, near_duplicates, quality_rules, repeats, toxicity, urls, warc
+from vidlake.llm import bpe, fingerprints, language, mixing, near_duplicates, pieces, quality_rules, repeats, toxicity, urls, warc
 from vidlake.llm.common import held_out, new_folder, read, saved, words
 
 URL_RULES = [urls.Rule("net", "/", "block"), urls.Rule("example.net", "/en/", "allow"),
@@ -73,6 +73,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
                           F.sha2(bpe.decoder(tokenizer)("ids"), 256).alias("decoded_sha256"))
 
 
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's pieces, the digest of the text they decode to, and the bytes they cover."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = pieces.shared_model(spark)
+    encoded = pieces.encode(docs, model)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), pieces.digest("ids").alias("ids_sha256"),
+                          F.sha2(pieces.decoder(model)("ids"), 256).alias("decoded_sha256"),
+                          F.element_at("piece_ends", -1).alias("n_bytes"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model that saw no text of the held-out fifth."""
     docs = read(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
