@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from vidlake.llm import bpe, fingerprints, language, mixing, near_duplicates, pieces, quality_rules, repeats, toxicity, urls, warc
+from vidlake.llm import bpe, divergence, fingerprints, language, mixing, near_duplicates, pieces, quality_rules, repeats, toxicity, urls, warc
 from vidlake.llm.common import held_out, new_folder, read, saved, words
 
 URL_RULES = [urls.Rule("net", "/", "block"), urls.Rule("example.net", "/en/", "allow"),
@@ -83,6 +83,11 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
                           F.element_at("piece_ends", -1).alias("n_bytes"))
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from one another, and the terms that each one favours."""
+    return divergence.source_divergence(read(spark, folder, "documents"), min_documents=10, top=10)
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model that saw no text of the held-out fifth."""
     docs = read(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id")))
