@@ -157,11 +157,10 @@ class Pieces:
 
     def merged(self, word: str) -> list[str]:
         """A word cut into pieces: the best-scored neighbours are joined first, the leftmost on ties."""
-        rank = self.ranks.get
         parts = list(word)
         if len(parts) > 100:
             return self._merged_long(parts)
-        never = len(self.ranks)
+        rank, never = self.ranks.get, len(self.ranks)
         pairs = [rank(a + b, never) for a, b in zip(parts, parts[1:])]
         while pairs and (best := min(pairs)) < never:
             k = pairs.index(best)
@@ -194,16 +193,16 @@ class Pieces:
 
     def learn(self, word: str) -> tuple[bytes, bytes]:
         """Ids and sizes of a word's pieces; a character without a piece gives its bytes, the last of which spans it."""
-        ids, sizes = array("i"), array("i")
-        for part in self.merged(word):
-            if (k := self.ids.get(part)) is not None:
-                ids.append(k)
-                sizes.append(len(part))
-            else:
+        parts = self.merged(word)
+        ids, sizes = [*map(self.ids.get, parts)], [*map(len, parts)]
+        if None in ids:
+            ids, sizes = [], []
+            for part in parts:
                 raw = part.encode()
-                ids.extend([self.bytes[b] for b in raw])
-                sizes.extend([0] * (len(raw) - 1) + [1])
-        found = ids.tobytes(), sizes.tobytes()
+                known = self.ids.get(part)
+                ids += [self.bytes[b] for b in raw] if known is None else [known]
+                sizes += [0] * (len(raw) - 1) + [1] if known is None else [len(part)]
+        found = array("i", ids).tobytes(), array("i", sizes).tobytes()
         if len(word) < 200:
             if len(self.words) >= self.LIMIT:  # words learned early are the frequent ones
                 self.words = dict(islice(self.words.items(), self.LIMIT // 2))
@@ -290,7 +289,7 @@ def decoder(shared: Broadcast):
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         pieces = _pieces(shared)
-        return pa.array((None if x.values is None else pieces.decode(x.values.to_pylist()) for x in ids), pa.string())
+        return pa.array((None if x.values is None else pieces.decode(x.values.to_numpy().tolist()) for x in ids), pa.string())
 
     return decode
 
