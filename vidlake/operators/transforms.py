@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from vidlake.functions.parse import is_missing
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Remove named columns; unknown names are ignored."""
     return df.drop(*names)
@@ -67,10 +72,10 @@ def drop_missing_rows(df: DataFrame, columns: Sequence[str] | None = None,
     a lone space is a value.
     """
     columns = list(columns or df.columns)
-    test = is_missing if empty_is_missing else (lambda c: F.col(c).isNull())
+    test = is_missing if empty_is_missing else Column.isNull
     present: Column = F.lit(True)
     for c in columns:
-        present = present & ~test(c)
+        present = present & ~test(column(c))
     return df.where(present)
 
 

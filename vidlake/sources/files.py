@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from vidlake.functions.parse import is_json_object
@@ -12,6 +18,9 @@ from vidlake.layout import DOCUMENT_SCHEMA, STAT_COLUMNS
 from vidlake.session import pin_utc, work_path
 from vidlake.sources import fs
 
+# Functions that run in tasks travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A value no CSV field holds; used as the null marker so that an empty quoted
 # field reads back as the empty string while an absent field stays null.
 NO_NULL_MARKER = "\u0000"
@@ -40,116 +49,106 @@ def positional_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
 
-def scan_csv_lines(spark: SparkSession, root: str | list[str], *, width: int,
-                   multi_line: bool = True, keep_empty: bool = True,
-                   glob: str | None = "*.csv") -> DataFrame:
-    """Every record but the header of every CSV file under ``root`` at any depth, by position.
-
-    Columns ``_c0 .. _c{width-1}`` plus ``source_file`` (qualified URI).
-    """
-    pin_utc(spark)
-    reader = spark.read.schema(positional_schema(width)).options(**csv_options(multi_line, keep_empty))
-    reader = reader.option("recursiveFileLookup", "true").option("header", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.csv(root).select("*", F.col("_metadata.file_path").alias("source_file"))
-
-
-def first_lines(spark: SparkSession, root: str | list[str], *, glob: str | None = "*.csv") -> DataFrame:
-    """(source_file, line) for every CSV file below ``root``: its first line.
-
-    Read with the text source, which only splits lines: the first line of a
-    file is the first row of the split starting at offset 0.
-    """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    text = reader.text(root)
-    return (text.select(F.col("_metadata.file_path").alias("source_file"),
-                        F.col("_metadata.file_block_start").alias("block_start"), "value")
-            .withColumn("_line_id", F.monotonically_increasing_id())
-            .where(F.col("block_start") == 0)
-            .groupBy("source_file").agg(F.min_by("value", "_line_id").alias("line")))
-
-
-def parsed_headers(first: DataFrame, width: int) -> DataFrame:
-    """(source_file, header) from ``first_lines``, tokenized with the same quoting rules as the data."""
-    opts = {k: v for k, v in csv_options(multi_line=False, keep_empty=True).items() if k != "mode"}
-    parsed = F.from_csv("line", ", ".join(f"_c{i} STRING" for i in range(width)), opts)
-    return first.select("source_file", F.array(*[parsed[f"_c{i}"] for i in range(width)]).alias("header"))
-
-
-def align_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    """Map positional CSV records to named columns using each file's own header.
-
-    Values are matched by header name, so files with reordered columns line
-    up, and a column missing from a file's header is null for its rows.
-    ``headers`` has one row per file; its further columns are added to the
-    file's lines. It joins without shuffling the lines once it is broadcast.
-    """
-    # Each column's position in a file's header is computed once per file on the header table;
-    # per line the value is then a constant-time array lookup.
-    positions = {f"_pos{i}": F.array_position(F.col("header"), name).cast("int") - 1
-                 for i, name in enumerate(columns)}
-    named = [F.get(F.col("_fields"), F.col(f"_pos{i}")).alias(name) for i, name in enumerate(columns)]
-    extra = [c for c in headers.columns if c not in ("source_file", "header")]
-    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    joined = lines.withColumn("_fields", fields).join(headers.withColumns(positions), "source_file")
-    return joined.select(*named, "source_file", *extra)
-
-
 def read_statistics_csv(spark: SparkSession, root: str | list[str], columns: Sequence[str] = STAT_COLUMNS, *,
-                        multi_line: bool = True, keep_empty: bool = True,
-                        glob: str | None = "*.csv",
-                        per_file: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
-    """Read every statistics CSV file below ``root``, or the listed files, each under its own header.
-
-    The CSV is parsed once, with each file's header record dropped by the
-    reader; the headers come from a line-only text scan of the files' first
-    lines, joined back as a small per-file table. The widest header sets how
-    many columns are parsed, so no file loses any.
-    ``per_file`` maps column names to functions of the file path; they are
-    evaluated on the per-file table, once per file.
+                        width: int | None = None, glob: str = "*.csv",
+                        per_file: dict[str, Callable[[Column], Column]] | None = None,
+                        where: Column | None = None) -> DataFrame:
+    """The named columns of every CSV file below ``root``, or of the listed files, each read under its own header.
+
+    The files are read once. A file with line breaks inside quotes is read by
+    one task, so its header is the first record that the task sees of it; the
+    records after it are put into the named columns by position, whole batches
+    at a time. A column missing from a file is null for its lines.
+
+    ``width`` is the usual number of columns; files of any width are read, but
+    those wider than that more slowly. ``per_file`` maps column names to
+    functions of the file path, and a condition on these (``where``) skips the
+    other files without opening them. ``source_file`` is the file's URI.
     """
-    first = first_lines(spark, root, glob=glob).checkpoint()
-    width = first.agg(F.max(F.regexp_count("line", F.lit(",")))).first()[0] or 0
-    width = max(width + 1, len(columns))
-    lines = scan_csv_lines(spark, root, width=width, multi_line=multi_line,
-                           keep_empty=keep_empty, glob=glob)
-    headers = parsed_headers(first, width)
-    if per_file:
-        headers = headers.withColumns({name: fn(F.col("source_file")) for name, fn in per_file.items()})
-    if header_table_fits_broadcast(spark, root, width):
-        headers = F.broadcast(headers)
-    return align_by_header(lines, headers, columns, width)
-
-
-# Generous size of one header-table row: the file path, the header fields and the per-file columns.
-HEADER_ROW_BYTES = 1024
-
-
-def header_table_fits_broadcast(spark: SparkSession, root: str | list[str], width: int) -> bool:
-    """Whether the one-row-per-file header table is surely under the broadcast threshold.
-
-    The table's size is bounded by the number of files below ``root`` (an
-    upper bound: every file counts, not only CSV files) times a generous row
-    size; beyond the threshold the planner's shuffle join is used instead.
+    pin_utc(spark)
+    width = width or len(columns)
+    schema = positional_schema(width).add(RECORD, "string")
+    scan = (spark.read.schema(schema).options(**csv_options()).option("columnNameOfCorruptRecord", RECORD)
+            .option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(root))
+    path = F.col("_metadata.file_path")
+    extra = {name: fn(path) for name, fn in (per_file or {}).items()}
+    lines = scan.select("*", path.alias("source_file"), *[c.alias(name) for name, c in extra.items()])
+    if where is not None:
+        lines = lines.where(where)
+    kept = lines.select("source_file", *extra).schema
+    named = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    return lines.mapInArrow(_by_header(list(columns), width, kept.names), T.StructType([*named, *kept]))
+
+
+# Holds the text of records that have more or fewer fields than expected.
+RECORD = "_record"
+
+
+def _fields(record: str) -> list[str | None]:
+    """The fields of one CSV record; an empty field is null unless it is quoted."""
+    return next(csv.reader(io.StringIO(record.lstrip("\r\n"), newline=""), quoting=csv.QUOTE_NOTNULL), [])
+
+
+def _by_header(columns: list[str], width: int, kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, header = None, []
+        for batch in batches:
+            files = batch["source_file"].dictionary_encode().indices.to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(files)) + 1).tolist(), len(files)]
+            for start, end in zip(cuts, cuts[1:]):
+                part = batch.slice(start, end - start)
+                if len(part) and (name := part["source_file"][0].as_py()) != current:
+                    record = part[RECORD][0].as_py()
+                    current = name
+                    header = [part[f"_c{k}"][0].as_py() for k in range(width)] if record is None else _fields(record)
+                    part = part.slice(1)
+                if not len(part):
+                    continue
+                places = [header.index(c) if c in header else None for c in columns]
+                if len(header) > width:
+                    usual = part.select([f"_c{k}" for k in range(width)])
+                    rows = [[c[i].as_py() for c in usual.columns] if r is None else _fields(r)
+                            for i, r in enumerate(part[RECORD].to_pylist())]
+                    values = [pa.array([None if k is None or k >= len(r) else r[k] for r in rows], pa.string()) for k in places]
+                else:
+                    values = [pa.nulls(len(part), pa.string()) if k is None else part[f"_c{k}"] for k in places]
+                yield pa.RecordBatch.from_arrays([*values, *[part[c] for c in kept]], [*columns, *kept])
+
+    return run
+
+
+def header_names(spark: SparkSession, root: str, glob: str = "*.csv") -> list[str]:
+    """Every column name in the headers of the CSV files below ``root``, by its leftmost place, then by name.
+
+    Only the beginning of each file leaves its task; the names themselves come
+    to the driver, which needs them to plan the columns.
     """
-    limit = size_setting(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    if limit <= 0:
-        return False
-    files = fs.file_count(spark, root) if isinstance(root, str) else len(root)
-    return files * (HEADER_ROW_BYTES + 32 * width) <= limit
-
-
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-
-
-def size_setting(setting: str) -> int:
-    """A byte-size setting such as '10485760b', '10MB' or '-1'."""
-    import re
-    m = re.fullmatch(r"\s*(-?\d+)\s*([a-zA-Z]*)\s*", setting)
-    return int(m.group(1)) * _UNITS.get(m.group(2).lower(), 1) if m else 10 << 20
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, text, done = None, "", False
+        for batch in batches:
+            names, places = [], []
+            files = batch["file"].dictionary_encode()
+            cuts = [0, *(np.flatnonzero(np.diff(files.indices.to_numpy())) + 1).tolist(), len(files)]
+            for start, end in zip(cuts, cuts[1:]):
+                if start < end and (name := batch["file"][start].as_py()) != current:
+                    current, text, done = name, "", False
+                for line in (batch["value"][k].as_py() for k in range(start, end)):
+                    if done:
+                        break
+                    text += line + "\n"
+                    done = text.strip("\r\n") != "" and text.count('"') % 2 == 0
+                    if done:
+                        header = _fields(text)
+                        names += header
+                        places += range(len(header))
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array(places, pa.int32())], ["name", "place"])
+
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+             .where("start = 0").select("value", "file"))
+    found = (lines.mapInArrow(run, "name string, place int").where("name != ''")
+             .groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name"))
+    return [r["name"] for r in found.collect()]
 
 
 def read_json_documents(spark: SparkSession, root: str, schema: T.StructType | None = DOCUMENT_SCHEMA,
