@@ -48,6 +48,15 @@ def plain_integer(text: Column | str, type_name: str = "bigint") -> Column:
     return F.when(is_digits(c), c.try_cast(type_name))
 
 
+def signed_integer(text: Column | str, strict: bool = False) -> Column:
+    """Decimal digits with an optional sign as DECIMAL(38,0); null for anything else, or with ``strict`` an error."""
+    c = _col(text)
+    number = F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("decimal(38,0)"))
+    if not strict:
+        return number
+    return F.when(c.isNotNull() & number.isNull(), F.raise_error(F.concat(F.lit("not an integer: "), c)).cast("decimal(38,0)")).otherwise(number)
+
+
 def flag(text: Column | str) -> Column:
     """Exactly 'True' or 'False' to a boolean; null otherwise."""
     c = _col(text)

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from vidlake.functions.parse import is_missing
 
 
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it has."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def drop_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:

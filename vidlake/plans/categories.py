@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from vidlake.functions.parse import is_json_object
+from vidlake.functions.parse import is_digits, is_json_object
 from vidlake.functions.paths import file_name, uri_path
 from vidlake.layout import CATEGORY_COLUMNS, DOCUMENT_SCHEMA, LANDING, Landing
 from vidlake.operators.transforms import drop_columns, explode_items, project_category_fields
@@ -119,7 +119,7 @@ def category_dimension(spark: SparkSession, tables: str, landing: Landing = LAND
                      F.lower(F.regexp_extract(name, r"^(.*)_category_id\.json$", 1)))
     items = docs.select("file_path", "landed_at", country.alias("country"),
                         F.posexplode("doc.items").alias("pos", "item"))
-    usable = items.where(F.col("country").isNotNull() & F.col("item.id").rlike(r"^[0-9]+$"))
+    usable = items.where(F.col("country").isNotNull() & is_digits("item.id"))
     keyed = usable.select(
         "country", F.col("item.id").try_cast("int").alias("id_value"),
         F.struct(F.col("item.id").alias("id_text"), F.col("item.snippet.title").alias("title"),

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from vidlake.functions.parse import is_json_object
 from vidlake.functions.paths import uri_path
 from vidlake.layout import LANDING, Landing
-from vidlake.operators.transforms import flatten_structs
+from vidlake.operators.transforms import column, flatten_structs
 from vidlake.plans.notifications import event_records
-from vidlake.sources import fs
+from vidlake.sources import fs, sinks
 
 # Item leaves renamed to their last segment after flattening.
 ITEM_RENAMES = {"snippet.channelId": "channelId", "snippet.title": "title", "snippet.assignable": "assignable"}
@@ -62,11 +62,12 @@ def document_validity(spark: SparkSession, root: str, keys: list[str]) -> DataFr
 
 
 def flatten_named_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Items of the named documents with every leaf as a dotted column (schema inferred).
+    """Items of the named documents with every leaf as a dotted column.
 
-    The leading columns are always there, null where no document has them.
+    The leading columns are always there, null where no document has them. All
+    others are text as the document has it; arrays are JSON text.
     """
-    docs = spark.read.option("multiLine", "true").option("mode", "FAILFAST").json(paths)
+    docs = spark.read.option("multiLine", "true").option("mode", "FAILFAST").option("primitivesAsString", "true").json(paths)
     if "items" not in docs.columns or not isinstance(docs.schema["items"].dataType, T.ArrayType) \
             or not isinstance(docs.schema["items"].dataType.elementType, T.StructType):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in LEADING_COLUMNS.items()))
@@ -75,7 +76,9 @@ def flatten_named_documents(spark: SparkSession, paths: list[str]) -> DataFrame:
     flat = flat.withColumnsRenamed({k: v for k, v in ITEM_RENAMES.items() if k in flat.columns})
     flat = flat.withColumns({c: F.lit(None).cast(t) for c, t in LEADING_COLUMNS.items() if c not in flat.columns})
     rest = sorted(c for c in flat.columns if c not in LEADING_COLUMNS)
-    return flat.select(*[F.col(f"`{c}`") for c in [*LEADING_COLUMNS, *rest]])
+    return flat.select(*[F.col(c).cast(t).alias(c) for c, t in LEADING_COLUMNS.items()],
+                       *[F.to_json(column(c)).alias(c) if isinstance(flat.schema[c].dataType, T.ArrayType) else column(c)
+                         for c in rest])
 
 
 def categories_on_event(spark: SparkSession, events: DataFrame, root: str, target: str,
@@ -105,6 +108,9 @@ def categories_on_event(spark: SparkSession, events: DataFrame, root: str, targe
     for message_id, run_keys in chosen:
         before = set(fs_files(spark, target))
         out = flatten_named_documents(spark, [f"{root.rstrip('/')}/{k}" for k in run_keys])
-        out.write.mode(mode).parquet(target)
+        if mode == "overwrite":
+            sinks.replace(out, target)
+        else:
+            out.write.mode(mode).parquet(target)
         written = sorted(set(fs_files(spark, target)) - before if mode == "append" else fs_files(spark, target))
     return EventRunResult(files=written, message_id=chosen[-1][0] if chosen else None, failed=failed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from vidlake.functions.parse import plain_integer
 from vidlake.layout import CLEAN_COLUMNS
 from vidlake.plans.categories import categories_table, category_dimension
 from vidlake.plans.quality import clean_rows_from_tables
@@ -30,7 +31,7 @@ def attach_regional_category(clean: DataFrame, dimension: DataFrame) -> DataFram
     broadcast when adaptive execution measures it under the threshold.
     """
     keyed = clean.withColumn("_country", F.lower("region")).withColumn(
-        "_id", F.when(F.col("category_id").rlike(r"^[0-9]+$"), F.col("category_id").try_cast("int")))
+        "_id", plain_integer("category_id", "int"))
     dim = dimension.select(F.col("country").alias("_country"), F.col("id_value").alias("_id"),
                            F.col("title").alias("category_title"), "assignable", "channelid")
     return (keyed.join(dim, ["_country", "_id"], "left")

@@ -82,9 +82,25 @@ def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
     landed = prints.join(files.select("file_id", "file_path", "landed_at"), "file_id")
     w = Window.partitionBy("lines", "fp1", "fp2")
     first = F.min_by("file_id", F.struct("landed_at", "file_id")).over(w)
-    return (landed.withColumn("original_file_id", first)
-            .where(F.col("original_file_id") != F.col("file_id"))
-            .select("file_id", "file_path", "original_file_id", "lines"))
+    alike = (landed.withColumn("original_file_id", first)
+             .where(F.col("original_file_id") != F.col("file_id"))
+             .select("file_id", "file_path", "original_file_id", "lines"))
+    return alike.join(files_with_equal_lines(masked, alike), ["file_id", "original_file_id"]).select(
+        "file_id", "file_path", "original_file_id", "lines")
+
+
+def files_with_equal_lines(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of the (file_id, original_file_id) ``pairs`` those whose files hold the same lines equally often.
+
+    Only the lines of these files are compared, each different line once.
+    """
+    pairs = pairs.select("file_id", "original_file_id")
+    sides = (pairs.select(F.col("file_id").alias("pair"), "file_id", F.lit(1).alias("sign"))
+             .unionByName(pairs.select(F.col("file_id").alias("pair"), F.col("original_file_id").alias("file_id"),
+                                       F.lit(-1).alias("sign"))))
+    surplus = (lines.join(sides, "file_id").groupBy("pair", *STAT_COLUMNS).agg(F.sum("sign").alias("surplus"))
+               .where("surplus != 0").select(F.col("pair").alias("file_id")).distinct())
+    return pairs.join(surplus, "file_id", "left_anti")
 
 
 def late_line_audit(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from vidlake.operators.transforms import column
+from vidlake.session import work_path
 from vidlake.sources import fs
 
 
@@ -45,29 +48,41 @@ def _partition_keys(df: DataFrame, n: int) -> DataFrame:
         span *= 4
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read back, so that it is computed only once."""
+    path = work_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def replace(df: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path``; it stays as it is if the new rows cannot be computed.
+
+    An overwrite deletes the old files first. So the rows are written to the
+    shared checkpoint folder before, and only copied from there; ``df`` may
+    therefore also read the table that it replaces.
+    """
+    written(df, "replacement").write.mode("overwrite").parquet(path)
+
+
 def compact(df: DataFrame, path: str, n: int = 1, *, fmt: str = "parquet") -> None:
     """Replace the dataset at ``path`` with exactly ``n`` files (fewer only if it has fewer rows).
 
-    Rows are dealt round-robin by a dense global row index, so every file gets
-    floor or ceil of rows/n rows and none is empty. The per-partition counts
-    and the n-row key map are the only things brought to the driver.
+    The rows are written once and then dealt round-robin by their place in the
+    written files, so every file gets floor or ceil of rows/n rows and none is
+    empty. ``df`` may read the table that it replaces. The rows in each written
+    file and the n-row key map are the only things that are joined.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    indexed = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    counts = sorted((r["_pid"], r["count"]) for r in indexed.groupBy("_pid").count().collect())
-    offsets, running = [], 0
-    for pid, cnt in counts:
-        offsets.append((pid, running))
-        running += cnt
-    spark = df.sparkSession
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid int, _offset bigint")
-    position = F.col("_offset") + (F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    dealt = (indexed.join(F.broadcast(offset_df), "_pid")
-             .withColumn("bucket", F.pmod(position, F.lit(n)).cast("bigint")))
+    rows = written(df, "compaction")
+    placed = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.partitionBy(F.lit(0)).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # a row for each file
+    offsets = (placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    dealt = placed.join(offsets, "_file").withColumn("bucket", F.pmod(F.col("_offset") + F.col("_row"), F.lit(n)).cast("bigint"))
     keyed = dealt.join(F.broadcast(_partition_keys(df, n)), "bucket")
-    out = keyed.repartition(n, "key").drop("_pid", "_mid", "_offset", "bucket", "key")
-    out.write.mode("overwrite").format(fmt).save(path)
+    keyed.repartition(n, "key").select(*map(column, df.columns)).write.mode("overwrite").format(fmt).save(path)
 
 
 def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
