@@ -23,7 +23,7 @@ def trending_day(text: Column | str) -> Column:
     c = _col(text)
     iso = F.concat(F.lit("20"), F.substring(c, 1, 2), F.lit("-"),
                    F.substring(c, 7, 2), F.lit("-"), F.substring(c, 4, 2))
-    return F.when(c.rlike(TRENDING_DATE_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(c.rlike(TRENDING_DATE_PATTERN), iso.try_cast("date"))
 
 
 def is_digits(text: Column | str) -> Column:
@@ -71,7 +71,8 @@ def tag_list(text: Column | str) -> Column:
     """Split tags on '|' and remove one pair of enclosing quotes; '[none]' is empty."""
     c = _col(text)
     parts = F.split(c, r"\|")
-    unquoted = F.transform(parts, lambda t: F.regexp_replace(t, r'(?s)^"(.*)"$', "$1"))
+    unquoted = F.transform(parts, lambda t: F.when(
+        t.startswith('"') & t.endswith('"') & (F.length(t) > 1), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t))
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when(c == "[none]", F.array().cast("array<string>"))
             .otherwise(unquoted))

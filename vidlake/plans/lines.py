@@ -127,11 +127,12 @@ def validate_statistics(spark: SparkSession, tables: str, typed_path: str, quara
     """Publish the typed table (by region) and the quarantine table in one pass over the lines.
 
     The lines are checkpointed with their verdict once, so the two outputs do
-    not parse the raw lines twice.
+    not parse the raw lines twice. They are clustered by region for the typed
+    table before they are parsed, which spreads that work too.
     """
-    judged = with_reason(lines_from_tables(spark, tables)).checkpoint()
+    judged = with_reason(lines_from_tables(spark, tables).hint("rebalance", "region")).checkpoint()
     typed = judged.where(F.col("reason").isNull()).select(*typed_columns())
-    sinks.write_partitioned(typed, typed_path, "region", mode="overwrite", dynamic=False)
+    sinks.write_partitioned(typed, typed_path, "region", mode="overwrite", dynamic=False, cluster=False)
     quarantined_lines(judged.drop("reason")).write.mode("overwrite").parquet(quarantine_path)
 
 
@@ -169,15 +170,11 @@ def latest_per_video_day(typed: DataFrame) -> DataFrame:
     ``versions`` counts distinct counter tuples, nulls equal.
     """
     order = F.struct("landed_at", "file_id", "line_no")
-    payload = F.struct("views", "likes", "dislikes", "comment_count", "title", "channel_title",
-                       "category_id", "file_id", "line_no", "landed_at", "published_at", "tags",
-                       "comments_disabled", "ratings_disabled", "video_error_or_removed",
-                       "description")
-    grouped = (typed.groupBy("video_id", "region", "trending_day")
-               .agg(F.max_by(payload, order).alias("w"),
-                    F.count_distinct(F.struct("views", "likes", "dislikes", "comment_count"))
-                    .alias("versions")))
-    return grouped.select("video_id", "region", "trending_day", "w.*", "versions")
+    # One aggregate for each column, so that the planner drops those a query does not use before the shuffle.
+    keys = ["video_id", "region", "trending_day"]
+    winner = [F.max_by(c, order).alias(c) for c in typed.columns if c not in keys]
+    versions = F.count_distinct(F.struct("views", "likes", "dislikes", "comment_count")).alias("versions")
+    return typed.groupBy(*keys).agg(*winner, versions)
 
 
 VIDEO_DAY_COLUMNS = ["video_id", "region", "trending_day", "views", "likes", "dislikes",

@@ -75,3 +75,8 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_text_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file such as a marker."""
+    return "\n".join(r["value"] for r in spark.read.text(path, wholetext=True).collect())
