@@ -29,6 +29,15 @@ def _nfc(value):
     return unicodedata.normalize("NFC", value)
 
 
+def _nfc_trimmed(value):
+    return unicodedata.normalize("NFC", value).strip()
+
+
+@F.pandas_udf(T.StringType())
+def _nfc_trimmed_udf(s: pd.Series) -> pd.Series:
+    return s.map(_nfc_trimmed, na_action="ignore")
+
+
 @F.pandas_udf(T.StringType())
 def _nfc_key_udf(s: pd.Series) -> pd.Series:
     return s.map(_nfc_key, na_action="ignore")
@@ -45,6 +54,11 @@ def normalized_key(text: Column | str) -> Column:
     return _nfc_key_udf(c)
 
 
+def trimmed(text: Column | str) -> Column:
+    """NFC without white space at either end; case is kept."""
+    return _nfc_trimmed_udf(F.col(text) if isinstance(text, str) else text)
+
+
 def nfc(text: Column | str) -> Column:
     """Unicode NFC form."""
     c = F.col(text) if isinstance(text, str) else text
