@@ -1,9 +1,13 @@
 """URL filters: listed host and path rules, and gradient-boosted trees for all other URLs.
 
 The trees see lexical features only: lengths, depths, digit ratio, entropy,
-parameter count, and how often labelled URLs under the same host suffix were
-blocked. Everything that judges a URL is a column expression or a Spark ML
-model, so a URL costs the same at any table size.
+parameter count, and how often labels under the same host suffix were to block.
+All URLs that one rule labels are one piece of evidence: they count once for a
+suffix and weigh as much as those of any other rule. A suffix leans to a verdict
+only if several rules agree on it, so that the trees cannot just repeat a rule.
+
+Everything that judges a URL is a column expression or a Spark ML model, so a
+URL costs the same at any table size.
 """
 
 from __future__ import annotations
@@ -16,13 +20,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
-from vidlake.llm.common import bounded_sample
+from vidlake.llm.common import saved
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 FEATURES = ["chars", "host_chars", "host_depth", "path_chars", "path_depth", "digit_ratio", "entropy", "parameters",
-            "suffix_1_blocked", "suffix_2_blocked"]
-LEAST_SUFFIX_SHARE = 0.001  # rarer suffixes share the overall rate, so their table has at most 2,000 rows
+            "suffix_1_lean", "suffix_2_lean"]
+PRIOR = 8  # rules that draw a suffix towards the overall share; with steps of a quarter, one rule alone moves nothing
 
 
 @dataclass(frozen=True)
@@ -70,17 +74,19 @@ def _suffix(labels: int) -> Column:
 
 
 def with_features(pages: DataFrame, suffixes: DataFrame, overall: float) -> DataFrame:
-    """Add the lexical features; ``suffixes`` has the blocked share per host suffix."""
+    """Add the lexical features; ``suffixes`` has the rules and the blocking ones per host suffix."""
     url = F.coalesce("url", F.lit(""))
     out = pages.withColumns({
         "chars": F.length(url), "host_chars": F.length("host"), "path_chars": F.length("path"),
         "host_depth": F.size(F.split("host", "\\.")), "path_depth": F.size(F.split("path", "/")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
         "entropy": _entropy(url), "parameters": F.regexp_count(url, F.lit("[?&][^?&#]"))})
+    lean = F.coalesce((F.col("_bad") - overall * F.col("_rules")) / (F.col("_rules") + PRIOR), F.lit(0.0))
     for k in (1, 2):
-        share = suffixes.where(F.col("labels") == k).select(F.col("suffix").alias("_suffix"), F.col("blocked").alias("_blocked"))
-        out = (out.join(F.broadcast(share), _suffix(k) == F.col("_suffix"), "left")
-               .withColumn(f"suffix_{k}_blocked", F.coalesce("_blocked", F.lit(overall))).drop("_suffix", "_blocked"))
+        known = suffixes.where(F.col("labels") == k).select(F.col("suffix").alias("_suffix"), F.col("rules").alias("_rules"),
+                                                            F.col("bad").alias("_bad"))
+        out = (out.join(known, _suffix(k) == F.col("_suffix"), "left")
+               .withColumn(f"suffix_{k}_lean", F.round(lean * 4) / 4).drop("_suffix", "_rules", "_bad"))
     return out
 
 
@@ -100,25 +106,27 @@ class UrlModel:
 
 
 def learn(labelled: DataFrame, max_urls: int = 20_000, trees: int = 12, depth: int = 3) -> UrlModel:
-    """Train on about ``max_urls`` of the rows (url, host, path, blocked boolean); suffix shares count all of them.
+    """Train on about ``max_urls`` of the rows (url, host, path, rule, blocked boolean), as many of each rule if it has them.
 
-    If all labelled URLs have one verdict, so has every other; without any,
-    nothing is blocked.
+    Suffix shares count all rows. If all rules have one verdict, so has every
+    other URL; without any, nothing is blocked.
     """
-    spark = labelled.sparkSession
-    counts = labelled.agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("blocked").cast("double")).alias("rate")).first()
-    n, overall = counts["n"], counts["rate"] or 0.0
-    by_suffix = (labelled.select("blocked", F.explode(F.array(*[
+    sizes = saved(labelled.groupBy("rule").agg(F.count(F.lit(1)).alias("_urls"), F.max(F.col("blocked").cast("int")).alias("_bad")),
+                  "urls-by-rule")
+    counts = sizes.agg(F.count(F.lit(1)).alias("n"), F.avg("_bad").alias("rate")).first()
+    overall = counts["rate"] or 0.0
+    suffixes = saved(labelled.select("rule", "blocked", F.explode(F.array(*[
         F.struct(F.lit(k).alias("labels"), _suffix(k).alias("suffix")) for k in (1, 2)])).alias("s"))
-        .groupBy("s.labels", "s.suffix").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("blocked").cast("int")).alias("bad"))
-        .where(F.col("n") >= F.greatest(F.lit(1.0), F.lit(LEAST_SUFFIX_SHARE * n)))
-        .select("labels", "suffix", ((F.col("bad") + 5 * overall) / (F.col("n") + 5)).alias("blocked")))
-    suffixes = spark.createDataFrame(by_suffix.collect(), "labels int, suffix string, blocked double")
+        .groupBy("s.labels", "s.suffix", "rule").agg(F.max(F.col("blocked").cast("int")).alias("bad"))
+        .groupBy("labels", "suffix").agg(F.count(F.lit(1)).alias("rules"), F.sum("bad").alias("bad")), "suffix-shares")
     if overall in (0.0, 1.0):
         return UrlModel(None, suffixes, overall)
-    rows = (with_features(bounded_sample(labelled, max_urls, "url"), suffixes, overall)
-            .withColumn("label", F.col("blocked").cast("double")))
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=11)
+    share = max_urls / counts["n"] / F.col("_urls")
+    picked = (labelled.join(sizes.drop("_bad"), "rule")
+              .where(F.pmod(F.xxhash64(F.lit("sample"), "url"), F.lit(1_000_000_000)) < share * 1_000_000_000)
+              .withColumn("weight", 1 / F.least(F.col("_urls"), F.lit(max_urls / counts["n"]))))
+    rows = with_features(picked, suffixes, overall).withColumn("label", F.col("blocked").cast("double"))
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=11, weightCol="weight")
     return UrlModel(Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), booster]).fit(rows),
                     suffixes, overall)
 
@@ -127,11 +135,13 @@ def judge(pages: DataFrame, rules: list[Rule], threshold: float = 0.5) -> DataFr
     """``pages`` (with ``url``) plus host, path, rule, verdict and blocked (probability, null under a rule).
 
     A URL under a rule gets the longest one's verdict. These URLs are the
-    labelled ones that the trees learn from; the trees judge the rest.
+    labelled ones that the trees learn from; the trees judge the rest. Repeated
+    rows are judged alike; an empty table gives no rows. Columns named like a
+    feature or a result are replaced.
     """
     marked = with_parts(pages).withColumn("_ruled", ruled(rules))
     model = learn(marked.where("_ruled is not null")
-                  .select("url", "host", "path", (F.col("_ruled.verdict") == "block").alias("blocked")))
+                  .select("url", "host", "path", "_ruled.rule", (F.col("_ruled.verdict") == "block").alias("blocked")))
     judged = model.judge(marked)
     return (judged.withColumn("rule", F.col("_ruled.rule"))
             .withColumn("verdict", F.coalesce(F.col("_ruled.verdict"),
