@@ -89,6 +89,13 @@ def test_mix_meets_its_targets(spark):
     assert got.where("times not between 0 and 2").isEmpty()
 
 
+def test_wordless_documents_are_not_used_more_often(spark):
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.array(F.lit("a")).alias("sources"),
+                                   F.when(F.col("id") % 4 == 0, 0).otherwise(10).cast("long").alias("size"))
+    got = mixing.mix(docs, {"a": 6000.0})
+    assert got.where("times != 2").isEmpty()
+
+
 def test_tokens_equal_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.FILE)

@@ -124,7 +124,7 @@ def mix(docs: DataFrame, targets: dict[str | None, float], repeats: int = 2, see
     flow = cheapest_flow(groups, {s: round(words) for s, words in targets.items()}, repeats)
     shares = [(list(g), flow[g] // size, flow[g] % size) for g, size in groups.items() if size]
     plan = docs.sparkSession.createDataFrame(shares, "_group array<string>, whole long, rest long")
-    cuts = docs.sparkSession.createDataFrame(_cuts(docs, plan.select("_group", "rest")).collect(),
+    cuts = docs.sparkSession.createDataFrame(_cuts(docs, plan.select("_group", "rest").where("rest > 0")).collect(),
                                              "_group array<string>, cut long")
     plan = plan.join(F.broadcast(cuts), plan["_group"].eqNullSafe(cuts["_group"]), "left").drop(cuts["_group"])
     times = F.coalesce("whole", F.lit(0)) + F.coalesce((F.col("_order") < F.col("cut")).cast("long"), F.lit(0))
