@@ -1,7 +1,7 @@
 """Learning and similarity on trending videos with Spark ML and DataFrame operations.
 
-The original project's stated aim is to categorise videos and find what
-makes them popular; these jobs do that on the cleaned, typed data.
+They categorise videos and find what makes them popular, from the cleaned,
+typed data.
 """
 
 from __future__ import annotations

@@ -53,13 +53,17 @@ def pin_utc(spark: SparkSession) -> None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only when none is named.
 
-    A cluster names a shared folder in ``spark.checkpoint.dir``; the local
-    fallback exists for single-machine runs and tests.
+    A cluster has to name a shared folder in ``spark.checkpoint.dir``; the
+    local fallback is for single-machine runs and tests.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    named = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="vidlake-ckpt-")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
+        named = tempfile.mkdtemp(prefix="vidlake-ckpt-")
     spark.sparkContext.setCheckpointDir(named)
     return spark.sparkContext.getCheckpointDir() or named
 
