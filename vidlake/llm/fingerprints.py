@@ -9,7 +9,7 @@ functions.
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -18,6 +18,7 @@ from vidlake.llm.common import words
 GRAM = 5
 WINDOW = 8
 LOW = 2 ** 32 - 1
+MAX_PARTS = 2000
 
 
 def _rotated(x: Column, by: int) -> Column:
@@ -77,21 +78,43 @@ def as_text(hashes: str, positions: str) -> Column:
     return F.array_join(pairs, " ")
 
 
-def with_successor(df: DataFrame, columns: list[str], key: str = "doc_id", rows_per_range: int = 1024,
-                   max_ranges: int = 1_000_000) -> DataFrame:
+def _part(borders: str, key: str, parts: int) -> Column:
+    """How many of the ascending ``borders`` are not above the key, by binary search; 0 without borders."""
+    steps = F.array(*[F.lit(2 ** k) for k in reversed(range(parts.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(borders, at + step - 1) <= F.col(key), at + step).otherwise(at))
+
+
+def _with_ranges(df: DataFrame, key: str, parts: int) -> DataFrame:
+    """Add ``_range``, ascending in the key, of about equally many rows each, however the keys are spread.
+
+    The borders are quantiles of the keys, then quantiles within each of those
+    parts: ``parts`` squared ranges from ``parts`` short arrays.
+    """
+    if parts == 1:
+        return df.withColumn("_range", F.when(F.col(key).isNull(), -1).otherwise(0))
+    borders = F.percentile_approx(key, [k / parts for k in range(1, parts)], 10 * parts)
+    outer = df.select(key).agg(borders).scalar()
+    placed = df.withColumn("_outer", outer).withColumn("_part", _part("_outer", key, parts)).drop("_outer")
+    within = placed.where(F.col(key).isNotNull()).groupBy("_part").agg(borders.alias("_inner"))
+    return (placed.join(F.broadcast(within), "_part", "left")
+            .withColumn("_range", F.when(F.col(key).isNull(), -1)
+                        .otherwise(F.col("_part") * parts + _part("_inner", key, parts)))
+            .drop("_part", "_inner"))
+
+
+def with_successor(df: DataFrame, columns: list[str], key: str = "doc_id", rows_per_range: int = 1024) -> DataFrame:
     """Add ``next_<column>`` from the row that follows in ascending key order; the first row follows the last.
 
-    Rows are dealt into ranges of the key, and each range also gets a copy of
-    the first row of the next one, so no window ever spans more than a range.
-    There are at most ``max_ranges``, so the table of their first keys may be
-    broadcast and the rows are shuffled once.
+    Rows are dealt into ranges of the key that hold about equally many rows,
+    and each range also gets a copy of the first row of the next one, so no
+    window ever spans more than a range and the rows are shuffled once. There
+    are at most ``MAX_PARTS`` squared ranges, so the table of their borders may
+    be broadcast; beyond four billion rows the ranges grow, and windows spill.
     A null key comes first; rows with equal keys follow one another.
     """
-    span = df.agg(F.min(key).alias("low"), F.max(key).alias("high"), F.count(F.lit(1)).alias("n")).first()
-    low, high = span["low"] or 0, span["high"] or 0
-    width = max(ceil((high - low + 1) * rows_per_range / max(1, span["n"])), ceil((high - low + 1) / max_ranges))
-    place = F.coalesce(F.floor((F.col(key) - low) / width), F.lit(-1)).cast("long")
-    rows = df.withColumn("_range", place)
+    parts = min(MAX_PARTS, max(1, ceil(sqrt(df.count() / rows_per_range))))
+    rows = _with_ranges(df, key, parts)
     starts = rows.groupBy("_range").agg(F.min(key).alias("_first"))
     order = Window.orderBy("_range")
     starts = (starts.select("_first", F.lag("_range").over(order).alias("_before"),
