@@ -1,3 +1,6 @@
+import base64
+import gzip
+import hashlib
 import os
 import random
 import re
@@ -60,6 +63,17 @@ def test_successor_goes_round_and_crosses_ranges(spark):
     assert got == {k: f"t{n}" for k, n in zip(ids, ids[1:] + ids[:1])}
 
 
+def test_ranges_stay_even_with_an_outlying_key(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") == 0, 10 ** 12).when(F.col("id") % 1000 == 7, None)
+                                      .otherwise(F.col("id") * F.col("id")).alias("doc_id"))
+    sizes = [r["count"] for r in fingerprints._with_ranges(rows, "doc_id", 5).groupBy("_range").count().collect()]
+    assert len(sizes) == 26 and max(sizes) < 1000
+    ids = sorted(r[0] for r in rows.where("doc_id is not null").collect())
+    got = {r[0]: r[1] for r in fingerprints.with_successor(rows.where("doc_id is not null").withColumn("at", F.col("doc_id")), ["at"]).select(
+        "doc_id", "next_at").collect()}
+    assert got == dict(zip(ids, ids[1:] + ids[:1]))
+
+
 def test_near_copies_are_one_component(odd_docs):
     got = {(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.components(odd_docs).collect()}
     assert {(1, 1, True), (2, 1, False), (3, 3, True), (4, 4, True), (5, 5, True), (6, 6, True), (7, 6, False),
@@ -153,3 +167,42 @@ def test_archives_come_back_whole(spark):
     assert bytes(got["<r:2>"]["payload"]) == same and got["<r:1>"]["refers_to"] == "<r:2>"
     assert got["<r:1>"]["target_uri"] == "http://a/%\n" and bytes(got["<r:3>"]["payload"]) == b""
     assert [r["record_id"] for r in back.where("record_type = 'revisit'").collect()] == ["<r:1>"]
+
+
+# A made-up archive as another tool might write it: version 1.0, a folded header line, and several record types.
+FOREIGN = [
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nWARC-Record-ID: <urn:uuid:0>\r\nContent-Type: application/warc-fields\r\n"
+    b"Content-Length: 22\r\n\r\nsoftware: x\r\n\r\nmore: y\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Target-URI: <http://a.example/%20b>\r\n"
+    b"WARC-Payload-Digest: sha1:VFFI7ZOMWGN2MHCMBBZ5HEPJQ6MC7O6T\r\nContent-Type: application/http;\r\n msgtype=response\r\n"
+    b"Content-Length: 24\r\n\r\nHTTP/1.1 200 OK\r\n\r\nhello\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:2>\r\nContent-Type: text/plain\r\n"
+    b"Content-Length: 8\r\n\r\na\r\n\r\nbcd\r\n\r\n"]
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_archives_of_other_tools_are_read(spark, tmp_path, packed):
+    warc.register(spark)
+    name = "foreign.warc.gz" if packed else "foreign.warc"
+    (tmp_path / name).write_bytes(b"".join(map(gzip.compress, FOREIGN) if packed else FOREIGN))
+    got = {r["record_type"]: r for r in spark.read.format("warc").load(str(tmp_path)).collect()}
+    assert bytes(got["warcinfo"]["payload"]) == b"software: x\r\n\r\nmore: y"
+    assert bytes(got["response"]["payload"]) == b"hello" and got["response"]["target_uri"] == "http://a.example/%20b"
+    assert got["response"]["payload_digest"] == hashlib.sha1(b"test").hexdigest()
+    assert bytes(got["resource"]["payload"]) == b"a\r\n\r\nbcd"
+    one = spark.read.format("warc").load(str(tmp_path / name)).where("record_type = 'resource'").collect()
+    assert [r["record_id"] for r in one] == ["<urn:uuid:2>"]
+
+
+def test_archives_follow_the_standard_on_disk(spark, tmp_path):
+    warc.register(spark)
+    body = b"x" * 1000
+    pages = spark.createDataFrame([(f"<r:{k}>", "http://a/%20b", k, body) for k in range(3000)] + [("<r:x>", "http://c", 1, b"y" * 1000)],
+                                  "record_id string, target_uri string, key long, payload binary")
+    warc.with_revisits(pages).repartition(1).write.format("warc").mode("append").save(str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("*.warc")
+    text = file.read_bytes()
+    assert text.count(b"WARC-Target-URI: http://a/%20b\r\n") == 3000 and text.count(body) == 1
+    assert text.count(b"WARC-Profile: " + warc.REVISIT.encode()) == text.count(b"WARC-Refers-To: <r:2999>") == 2999
+    digest = base64.b32encode(hashlib.sha1(body).digest())
+    assert text.count(b"WARC-Payload-Digest: sha1:" + digest) == 3000

@@ -5,14 +5,19 @@ job commits, so a task that runs twice leaves one copy. Reading plans one
 partition per file. Filters on record_type, target_uri and record_id are pushed
 down: headers are parsed first, and the payload of a record that is not wanted
 is skipped, not read. With the option ``payload`` set to ``false`` no payload
-is read at all.
+is read at all. Archives of other tools are read too, ``.warc.gz`` included: the
+payload of an HTTP record is its body as stored, that of any other record the
+whole block, and a revisit has none.
 
 Paths may be anything pyarrow can open: local, s3, gs or hdfs.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
+import json
+from base64 import b32decode, b32encode
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,12 +27,18 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
                                     WriterCommitMessage)
 
+from vidlake.llm.common import saved
+
 SCHEMA = ("record_id string, record_type string, target_uri string, date string, refers_to string, "
           "payload_digest string, payload_length long, payload binary")
 # Column and header that carry the same value; the last header is an extension of this library.
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "date": "WARC-Date", "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest",
            "payload_length": "WARC-Payload-Length"}
+EXACT_URI = "X-Exact-Target-URI"  # as a JSON string, for the rare URI that a header line can't hold
+REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+BLOCK_TYPES = {"response": "application/http; msgtype=response", "revisit": "application/http; msgtype=response",
+               "warcinfo": "application/warc-fields"}
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 BATCH_BYTES = 16 << 20
 
@@ -77,18 +88,37 @@ class WarcWriter(DataSourceArrowWriter):
                 store.delete_file(m.temporary)
 
 
+def _labelled(digest: str) -> str:
+    """A bare hexadecimal SHA-1 as archives carry it: ``sha1:`` and base 32."""
+    return digest if ":" in digest else "sha1:" + b32encode(bytes.fromhex(digest)).decode()
+
+
+def _bare(digest: str) -> str:
+    """The reverse of ``_labelled``; digests by other algorithms stay as they are."""
+    label, _, value = digest.partition(":")
+    if label.lower() != "sha1":
+        return digest
+    return b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
+
+
 def _record(record: dict) -> bytes:
-    """One record; line breaks in header values, which the format can't hold, are percent-encoded."""
-    payload = record.get("payload")
-    block = HTTP + (payload or b"")
-    lines = ["WARC/1.1"]
-    for column, header in HEADERS.items():
-        value = record.get(column)
-        if value is not None:
-            lines.append(f"{header}: " + str(value).replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
-                         if column == "target_uri" else f"{header}: {value}")
-    lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
-    return "\r\n".join(lines).encode("utf-8", "replace") + block + b"\r\n\r\n"
+    """One record; payloads of responses and revisits follow an HTTP header, others are the block itself."""
+    values = {c: str(record[c]) for c in HEADERS if record.get(c) is not None}
+    extra = {}
+    uri = values.get("target_uri", "")
+    if uri != uri.strip() or len(uri.splitlines()) > 1:
+        extra[EXACT_URI] = json.dumps(uri)
+        values["target_uri"] = uri.strip().replace("\r", "%0D").replace("\n", "%0A")
+    if "payload_digest" in values:
+        values["payload_digest"] = _labelled(values["payload_digest"])
+    kind = values.get("record_type", "resource")
+    if kind == "revisit":
+        extra["WARC-Profile"] = REVISIT
+    block = (HTTP if kind in ("response", "revisit") else b"") + (record.get("payload") or b"")
+    extra |= {"Content-Type": BLOCK_TYPES.get(kind, "application/octet-stream"), "Content-Length": len(block)}
+    fields = {HEADERS[c]: v for c, v in values.items()} | extra
+    head = "\r\n".join(["WARC/1.1", *[f"{name}: {value}" for name, value in fields.items()], "", ""])
+    return head.encode("utf-8", "replace") + block + b"\r\n\r\n"
 
 
 @dataclass
@@ -115,8 +145,10 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[WarcFile]:
         store, folder = _open(self.path)
-        found = store.get_file_info(fs.FileSelector(folder, allow_not_found=False))
-        return [WarcFile(f.path) for f in found if f.is_file and f.path.endswith(".warc")] or [WarcFile("")]
+        found = store.get_file_info([folder])
+        if not found[0].is_file:
+            found = store.get_file_info(fs.FileSelector(folder, allow_not_found=False))
+        return [WarcFile(f.path) for f in found if f.is_file and f.path.endswith((".warc", ".warc.gz"))] or [WarcFile("")]
 
     def read(self, partition: WarcFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -125,23 +157,25 @@ class WarcReader(DataSourceReader):
                            + [("payload", pa.binary())])
         store, _ = _open(self.path)
         rows, size = [], 0
-        with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as file:
+        with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as raw:
+            file = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw
             for headers, length in _heads(file):
-                row = {c: headers.get(h.lower()) for c, h in HEADERS.items()}
-                if row["target_uri"] is not None:
-                    row["target_uri"] = row["target_uri"].replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
+                row = _columns(headers)
                 if any(row[c] not in values for c, values in self.wanted.items()):
-                    file.seek(length + 4, 1)
+                    file.seek(length, 1)
                     continue
-                row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
-                row["payload"] = None
-                if self.payload:
-                    row["payload"] = file.read(length).partition(b"\r\n\r\n")[2]
-                    file.seek(4, 1)
+                http = headers.get("content-type", "").lower().startswith("application/http")
+                if self.payload and row["record_type"] != "revisit":
+                    block = file.read(length)
+                    row["payload"] = block.partition(b"\r\n\r\n")[2] if http else block
+                    row["payload_length"] = len(row["payload"])
+                    size += length
                 else:
-                    file.seek(length + 4, 1)
+                    file.seek(length, 1)
+                    if row["payload_length"] is None and not http:
+                        row["payload_length"] = length
                 rows.append(row)
-                size += length + 500
+                size += 500
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -149,15 +183,36 @@ class WarcReader(DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _columns(headers: dict[str, str]) -> dict:
+    """A record's row, without its payload."""
+    row = {c: headers.get(h.lower()) for c, h in HEADERS.items()} | {"payload": None}
+    uri = row["target_uri"]
+    if EXACT_URI.lower() in headers:
+        row["target_uri"] = json.loads(headers[EXACT_URI.lower()])
+    elif uri and uri[0] == "<" and uri[-1] == ">":  # as version 1.0 writes it
+        row["target_uri"] = uri[1:-1]
+    if row["payload_digest"]:
+        row["payload_digest"] = _bare(row["payload_digest"])
+    row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
+    return row
+
+
 def _heads(file) -> Iterator[tuple[dict[str, str], int]]:
     """Header fields and block length of each record; the caller moves the file past the block."""
     while first := file.readline():
+        if not first.strip():  # the blank lines behind a block
+            continue
         if not first.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {first[:40]!r}")
-        headers = {}
+        headers, name = {}, ""
         while (line := file.readline()).strip():
-            name, _, value = line.decode("utf-8").partition(":")
-            headers[name.strip().lower()] = value.strip()
+            text = line.decode("utf-8", "replace")
+            if text[0] in " \t" and name:  # a folded line goes on with the value before it
+                headers[name] += " " + text.strip()
+                continue
+            name, _, value = text.partition(":")
+            name = name.strip().lower()
+            headers[name] = value.strip()
         yield headers, int(headers["content-length"])
 
 
@@ -189,19 +244,31 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
 
     Of equal payloads of at least ``least_bytes`` the record with the largest
     ``key`` is the response; the others become revisits that name it and carry
-    no payload. Copies are found by digest with counts combined before the
-    shuffle, so a payload may have any number of them.
+    no payload. A null payload is an empty one, rows repeated with the same
+    record_id are alike, and further columns are left out.
+
+    Copies are counted by digest before the shuffle. A payload that makes up
+    over a thousandth of all copies is looked up by broadcast (there are fewer
+    than a thousand of them), so even a page that fills a third of the table is
+    spread over all tasks, and its copies drop their payload before they move.
     """
-    measured = pages.withColumns({"payload": F.coalesce("payload", F.lit(b"")),
-                                  "payload_digest": F.sha1(F.coalesce("payload", F.lit(b""))),
-                                  "payload_length": F.length(F.coalesce("payload", F.lit(b""))).cast("long")})
-    copied = (measured.where(F.col("payload_length") >= least_bytes).groupBy("payload_digest")
-              .agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct("key", "record_id")).alias("_kept"))
-              .where("copies > 1").select("payload_digest", "_kept"))
-    joined = measured.join(copied, "payload_digest", "left")
-    revisit = F.col("_kept").isNotNull() & (F.col("_kept.record_id") != F.col("record_id"))
+    payload = F.coalesce("payload", F.lit(b""))
+    measured = pages.select("record_id", "target_uri", "key", payload.alias("payload"),
+                            F.sha1(payload).alias("payload_digest"), F.length(payload).cast("long").alias("payload_length"))
+    copied = saved(measured.where(F.col("payload_length") >= least_bytes).groupBy("payload_digest")
+                   .agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct("key", "record_id"))["record_id"].alias("kept"))
+                   .where("copies > 1"), "copied-payloads")
+    common = F.col("copies") * 1000 > (copied.agg(F.sum("copies")).first()[0] or 0)
+    hot = copied.where(common).select("payload_digest", F.col("kept").alias("hot_kept"))
+    rest = copied.where(~common).select(F.col("payload_digest").alias("place"), "kept")
+    spread = (measured.join(F.broadcast(hot), "payload_digest", "left")
+              .withColumn("place", F.when(F.col("hot_kept").isNull(), F.col("payload_digest"))
+                          .otherwise(F.xxhash64("record_id", "key").cast("string")))
+              .withColumn("payload", F.when(F.coalesce(F.col("hot_kept") == F.col("record_id"), F.lit(True)), F.col("payload"))))
+    joined = spread.join(rest, "place", "left").withColumn("kept", F.coalesce("hot_kept", "kept"))
+    revisit = F.col("kept").isNotNull() & (F.col("kept") != F.col("record_id"))
     return joined.select(
         "record_id", F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"),
-        F.when(revisit, F.col("_kept.record_id")).alias("refers_to"), "payload_digest", "payload_length",
+        F.when(revisit, F.col("kept")).alias("refers_to"), "payload_digest", "payload_length",
         F.when(~revisit, F.col("payload")).alias("payload"))
