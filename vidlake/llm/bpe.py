@@ -228,8 +228,9 @@ def encode(docs: DataFrame, shared: Broadcast | None = None, text: str = "text",
 
     Equal to the tokenizers library without special tokens added; their
     strings inside a text are encoded as special tokens. Null texts give an
-    empty array.
+    empty array. Another column named like ``ids`` is replaced.
     """
+    docs = docs if ids == text else docs.drop(ids)
     shared = shared or shared_file(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -113,9 +113,10 @@ def mix(docs: DataFrame, targets: dict[str | None, float], repeats: int = 2, see
     sources a document belongs to; null is a source like any other). The words
     taken for each source come within about a document of its target, if its
     documents hold enough. The choice depends only on seed, doc_id and the
-    sizes, so reruns agree.
+    sizes, so reruns agree. All columns stay as they are, but for one named
+    times, which is replaced.
     """
-    docs = docs.withColumns({"_group": F.array_sort(F.array_distinct("sources")),
+    docs = docs.drop("times").select(F.struct("*").alias("_row"), "doc_id", "size", "sources").withColumns({"_group": F.array_sort(F.array_distinct("sources")),
                              "_order": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLOTS * SLOTS))})
     found = docs.groupBy("_group").agg(F.sum("size").alias("size")).limit(MAX_GROUPS + 1).collect()
     if len(found) > MAX_GROUPS:
@@ -129,4 +130,4 @@ def mix(docs: DataFrame, targets: dict[str | None, float], repeats: int = 2, see
     plan = plan.join(F.broadcast(cuts), plan["_group"].eqNullSafe(cuts["_group"]), "left").drop(cuts["_group"])
     times = F.coalesce("whole", F.lit(0)) + F.coalesce((F.col("_order") < F.col("cut")).cast("long"), F.lit(0))
     return (docs.join(F.broadcast(plan), docs["_group"].eqNullSafe(plan["_group"]), "left").drop(plan["_group"])
-            .withColumn("times", times.cast("int")).drop("_group", "_order", "whole", "rest", "cut"))
+            .select("_row.*", times.cast("int").alias("times")))

@@ -221,4 +221,4 @@ def without_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
     stats = saved(text_statistics(docs.select("doc_id", "text", row.alias("_key"))).drop("text"), "text-statistics")
     kept = with_verdict(stats, rules_from(stats, labels)).where("kept").select("_key")
-    return docs.withColumn("_key", row).join(kept, "_key", "left_semi").select(*docs.columns)
+    return docs.join(kept, F.xxhash64(docs["doc_id"], docs["text"]) == kept["_key"], "left_semi")

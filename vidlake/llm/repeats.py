@@ -20,7 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, functions as F
 
-from vidlake.llm.common import WordHashes, run_hashes, saved, text_hashes
+from vidlake.llm.common import WordHashes, run_hashes, saved, text_hashes, unused_name
 
 PASSAGE = 50
 GRAM = 8
@@ -144,9 +144,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the word spans that the last column lists."""
     for batch in batches:
-        texts = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["_spans"].to_pylist()):
+        texts, last = [], batch.schema.names[-1]
+        for text, spans in zip(batch["text"].to_pylist(), batch[last].to_pylist()):
             if spans:
                 body = text.encode("utf-8", "replace")
                 at = [(m.start(), m.end()) for m in WORD.finditer(body)]
@@ -157,7 +158,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 text = b"".join([*left, body[upto:]]).decode("utf-8")
             texts.append(text)
         k = batch.schema.get_field_index("text")
-        yield batch.set_column(k, "text", pa.array(texts, pa.string())).drop_columns(["_spans"])
+        yield batch.set_column(k, "text", pa.array(texts, pa.string())).drop_columns([last])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -166,8 +167,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     All rows and other columns stay as they are, and so does every text without
     repeats.
     """
+    doc_id, spans = unused_name(docs, "cut_doc_id"), unused_name(docs, "cut_spans")
     later = (repeated_passages(docs).where("not is_first").groupBy("doc_id")
-             .agg(F.collect_list(F.struct("first_word", "end_word")).alias("_spans"))
-             .withColumnRenamed("doc_id", "_doc_id"))
-    joined = docs.join(later, docs["doc_id"] == later["_doc_id"], "left").drop("_doc_id")
+             .agg(F.collect_list(F.struct("first_word", "end_word")).alias(spans))
+             .withColumnRenamed("doc_id", doc_id))
+    joined = docs.join(later, docs["doc_id"] == later[doc_id], "left").drop(doc_id)
     return joined.mapInArrow(_cut, docs.schema)
