@@ -322,17 +322,20 @@ def popularity_pairs(vdl: DataFrame) -> DataFrame:
         F.datediff("first_day", F.to_date("f.published_at")).alias("days_to_trend"))
 
 
-def popularity_factors(spark: SparkSession, tables: str) -> DataFrame:
-    """Per category, correlation of peak views with early engagement, speed, title length, tag count."""
+def popularity_features(vdl: DataFrame) -> DataFrame:
+    """Per (video_id, region) without nulls: the popularity target, five first-day features, region and category."""
     from vidlake.functions.text import nfc
-    pairs = popularity_pairs(video_day_rows(spark, tables))
-    feats = pairs.select(
-        "category_id", "target",
+    return popularity_pairs(vdl).select(
+        "region", "category_id", "target",
         F.log1p("likes").alias("likes_1"), F.log1p("comment_count").alias("comments_1"),
         F.col("days_to_trend").cast("double").alias("days_to_trend"),
         F.char_length(nfc("title")).cast("double").alias("title_len"),
-        F.when(F.col("tags").isNotNull(), F.size("tags")).cast("double").alias("tag_count"))
-    complete = feats.dropna()
+        F.when(F.col("tags").isNotNull(), F.size("tags")).cast("double").alias("tag_count")).dropna()
+
+
+def popularity_factors(spark: SparkSession, tables: str) -> DataFrame:
+    """Per category, correlation of peak views with early engagement, speed, title length, tag count."""
+    complete = popularity_features(video_day_rows(spark, tables))
     n = F.count(F.lit(1))
 
     def corr(c: str) -> F.Column:
