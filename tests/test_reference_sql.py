@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import diff, duck, duck_rows, rows_of
-from vidlake.plans import categories, joins, lines, notifications, quality, trending
+from vidlake.plans import categories, joins, lines, notifications, profile, quality, trending
 from vidlake.plans.reference_sql import EXACT_FOR_APPROXIMATE, SQL
 
 QUERIES = {
@@ -13,6 +13,7 @@ QUERIES = {
     "dedupe_statistics": quality.dedupe_statistics,
     "header_drift_report": quality.header_drift_report,
     "file_load_audit": quality.file_load_audit,
+    "column_profile": profile.column_profile,
     "late_line_audit": quality.late_line_audit,
     "category_dimension": categories.category_dimension,
     "category_title_conflicts": categories.category_title_conflicts,

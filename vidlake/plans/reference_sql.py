@@ -290,6 +290,20 @@ SELECT coalesce(l.object_key, t.object_key) AS object_key,
 FROM landed l FULL JOIN told t ON l.object_key = t.object_key
 WHERE l.object_key IS NULL OR t.object_key IS NULL"""
 
+SQL["column_profile"] = _with(f"""
+, cells AS (
+  SELECT region, unnest({STAT_COLUMNS}) AS column_name, unnest([{", ".join(f"nullif({c}, '')" for c in STAT_COLUMNS)}]) AS value
+  FROM lines),
+counted AS (
+  SELECT *, count(*) OVER (PARTITION BY region, column_name, value) AS times FROM cells),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY region, column_name ORDER BY value IS NULL, times DESC, value) AS place FROM counted)
+SELECT region, column_name, count(*) AS lines, count(value) AS filled, count(DISTINCT value) AS distinct_values,
+  CAST(min(length(value)) AS INTEGER) AS shortest, CAST(max(length(value)) AS INTEGER) AS longest,
+  max(CASE WHEN place = 1 THEN value END) AS top_value,
+  max(CASE WHEN place = 1 AND value IS NOT NULL THEN times ELSE 0 END) AS top_count
+FROM ordered GROUP BY region, column_name""")
+
 SQL["landing_latency"] = f"""
 WITH {_EVENTS_KEYS},
   d AS (SELECT CAST(l.landed_at AS DATE) AS landing_day,

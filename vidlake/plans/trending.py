@@ -179,7 +179,7 @@ def cross_region_spread(spark: SparkSession, tables: str) -> DataFrame:
                     F.col("order")[0]["region"].alias("origin_region"),
                     F.col("order")[0]["first_day"].alias("origin_day"),
                     F.datediff("last_first", F.col("order")[0]["first_day"]).alias("spread_days"),
-                    F.transform(F.slice("order", 2, 1 << 20), lambda s: s["region"]).alias("later_regions")))
+                    F.transform(F.slice("order", F.lit(2), F.size("order")), lambda s: s["region"]).alias("later_regions")))
 
 
 def disabled_features_effect(spark: SparkSession, tables: str) -> DataFrame:
