@@ -7,6 +7,7 @@ import re
 from array import array
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -206,3 +207,23 @@ def test_archives_follow_the_standard_on_disk(spark, tmp_path):
     assert text.count(b"WARC-Profile: " + warc.REVISIT.encode()) == text.count(b"WARC-Refers-To: <r:2999>") == 2999
     digest = base64.b32encode(hashlib.sha1(body).digest())
     assert text.count(b"WARC-Payload-Digest: sha1:" + digest) == 3000
+
+
+def test_results_replace_columns_of_their_names(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", "y", "z")], "doc_id long, text string, score string, lang_pred string, accepted string")
+    got = language.identify(docs, language.LanguageModel([], np.zeros((1, 0)), np.zeros(0))).collect()
+    assert [tuple(r) for r in got] == [(1, "und", 0.0, False)]
+    assert toxicity.score(docs, toxicity.Lexicon()).columns == ["doc_id", "lang_pred", "accepted", "score"]
+
+
+def test_each_family_of_word_beginnings_gives_its_longest_common_entry():
+    rng = random.Random(8)
+    found = {" " + "".join(rng.choices("ab", k=rng.randint(toxicity.LEAST_LETTERS, 9))) + rng.choice(["", " "]): (rng.randint(3, 12), 1.0)
+             for _ in range(400)}
+    entries, covered = {}, set()
+    for entry in sorted(found, key=lambda e: (len(e.strip()), e)):
+        if not any(entry[:k] in covered for k in range(toxicity.LEAST_LETTERS + 1, len(entry))):
+            covered.add(entry.rstrip())
+            family = [e for e in found if e.startswith(entry) and found[e][0] >= 0.9 * found[entry][0]]
+            entries[max(family, key=lambda e: (len(e), e))] = 1.0
+    assert toxicity._stems(found, len(found)) == entries

@@ -129,8 +129,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``accepted`` is false where the probability is too low to rely on. A text
     that is null or has no letter is ``und`` with score 0, as is every text if
-    there was nothing to learn from.
+    there was nothing to learn from. Repeated rows are judged alike; other
+    columns named like a result are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "accepted")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, scores = [], []

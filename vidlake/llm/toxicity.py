@@ -11,9 +11,11 @@ logistic curve over the weight found, absolute and per word, gives the score.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice, takewhile
 from math import log
 
 import numpy as np
@@ -142,11 +144,14 @@ def _stems(found: dict[str, tuple[int, float]], most: int) -> dict[str, float]:
     """One entry per family of word beginnings: the longest that keeps nine tenths of the family's documents."""
     entries: dict[str, float] = {}
     covered: set[str] = set()
+    names = sorted(found)
     for entry in sorted(found, key=lambda e: (len(e.strip()), e)):
         if any(entry[:k] in covered for k in range(LEAST_LETTERS + 1, len(entry))):
             continue
         covered.add(entry.rstrip())
-        family = [e for e in found if e.startswith(entry) and found[e][0] >= 0.9 * found[entry][0]]
+        # In sorted order a family is one run, so all families together are read about once.
+        relatives = takewhile(lambda e: e.startswith(entry), islice(names, bisect_left(names, entry), None))
+        family = [e for e in relatives if found[e][0] >= 0.9 * found[entry][0]]
         best = max(family, key=lambda e: (len(e), e))
         entries[best] = found[best][1]
     return dict(sorted(entries.items(), key=lambda x: (-found[x[0]][0], x[0]))[:most])
@@ -183,7 +188,13 @@ def _logistic(x: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with score (0 to 1, higher is more likely toxic) in place of ``text``; null counts as empty."""
+    """``docs`` with score (0 to 1, higher is more likely toxic) in place of ``text``; null counts as empty.
+
+    Every row is scored by its text alone, repeated ones alike. Another column
+    named score is replaced.
+    """
+    docs = docs.drop("score")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = lexicon.matcher()
         for batch in batches:
