@@ -29,9 +29,10 @@ def first_days(vdl: DataFrame) -> DataFrame:
 
 def latest_line_per_video(vdl: DataFrame) -> DataFrame:
     """Per video_id: its latest winning line (latest day; ties go to the smallest region)."""
-    row = F.struct(*[F.col(c) for c in vdl.columns])
     newest_first = F.struct(F.datediff(F.lit("1970-01-01"), "trending_day"), F.col("region"))
-    return vdl.groupBy("video_id").agg(F.min_by(row, newest_first).alias("l")).select("l.*")
+    # One aggregate for each column, so that the planner drops those a query does not use before the shuffle.
+    winner = [F.min_by(c, newest_first).alias(c) for c in vdl.columns if c != "video_id"]
+    return vdl.groupBy("video_id").agg(*winner).select(*vdl.columns)
 
 
 # ---- counts and approximations -------------------------------------------------
