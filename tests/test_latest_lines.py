@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from vidlake.plans.lines import latest_per_video_day
+from vidlake.plans.lines import latest_per_video, latest_per_video_day
 from vidlake.plans.trending import latest_line_per_video
 
 
@@ -29,3 +29,12 @@ def test_unused_columns_are_not_shuffled(spark, capsys):
     text = plan(latest.select("video_id", "title"), capsys)
     aggregates = [line for line in text.splitlines() if "Aggregate" in line]
     assert aggregates and not any("description" in line for line in aggregates)
+
+
+def test_one_aggregation_finds_the_same_lines(spark, capsys):
+    typed = typed_rows(spark)
+    columns = ["region", "title", "description"]
+    once = latest_per_video(typed, columns)
+    twice = latest_line_per_video(latest_per_video_day(typed)).select("video_id", *columns)
+    assert plan(once, capsys).count("Exchange hashpartitioning") == 1
+    assert sorted(once.collect()) == sorted(twice.collect())

@@ -15,7 +15,7 @@ from vidlake.functions.parse import (counter, flag, instant, is_counter, is_digi
                                      tag_list, trending_day, empty_to_null)
 from vidlake.functions.paths import first_folder_value, strip_prefix
 from vidlake.layout import LANDING, STAT_COLUMNS, Landing
-from vidlake.session import scratch_folder
+from vidlake.session import pin_utc, scratch_folder
 from vidlake.sources import sinks
 from vidlake.sources.tables import read_table
 
@@ -177,6 +177,23 @@ def latest_per_video_day(typed: DataFrame) -> DataFrame:
     return typed.groupBy(*keys).agg(*winner, versions)
 
 
+def latest_per_video(typed: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per video with ``columns``: the winning line of its latest trending day (ties: smallest region).
+
+    The same line as the last of ``latest_per_video_day``, found in one
+    aggregation, so that long texts are shuffled once.
+    """
+    pin_utc(typed.sparkSession)
+
+    def larger_first(value: Column) -> Column:
+        return F.coalesce(-value, F.lit(2 ** 63 - 1))
+
+    order = F.struct(larger_first(F.unix_date("trending_day")), F.col("region"),
+                     larger_first(F.unix_micros(F.col("landed_at").cast("timestamp"))),
+                     larger_first(F.col("file_id")), larger_first(F.col("line_no")))
+    return typed.groupBy("video_id").agg(F.min_by(F.struct(*columns), order).alias("l")).select("video_id", "l.*")
+
+
 VIDEO_DAY_COLUMNS = ["video_id", "region", "trending_day", "views", "likes", "dislikes",
                      "comment_count", "title", "channel_title", "category_id", "file_id", "versions"]
 

@@ -14,8 +14,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from vidlake.functions.text import normalized_key, with_normalized_key
-from vidlake.plans.lines import video_day_rows
+from vidlake.plans.lines import latest_per_video, lines_from_tables, typed_lines, video_day_rows
 from vidlake.plans.trending import latest_line_per_video, popularity_pairs
+from vidlake.sources import sinks
 
 TEST_IDS = r"^[A-M]"
 
@@ -105,8 +106,11 @@ def category_classifier(spark: SparkSession, tables: str, num_features: int = 1
     coefficients (plus the optimizer's history) on the driver, which is what
     bounds ``num_features``.
     """
-    videos = latest_line_per_video(video_day_rows(spark, tables)).where(F.col("category_id").isNotNull())
-    data = classifier_features(videos).withColumn("label", F.col("actual").cast("double"))
+    typed = typed_lines(lines_from_tables(spark, tables), keep=("landed_at",))
+    videos = latest_per_video(typed, ["region", "category_id", "title", "tags", "description", "channel_title"]).where(
+        F.col("category_id").isNotNull())
+    # Training goes over its rows many times; they are put together once.
+    data = sinks.written(classifier_features(videos), "classifier-rows").withColumn("label", F.col("actual").cast("double"))
     train, test = data.where(~is_test()), data.where(is_test())
     model = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"(?U)[^\w]+", toLowercase=True),
