@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from vidlake.plans.lines import latest_per_video, latest_per_video_day
+from vidlake.plans.models import near_duplicate_pairs
 from vidlake.plans.trending import latest_line_per_video
 
 
@@ -38,3 +39,12 @@ def test_one_aggregation_finds_the_same_lines(spark, capsys):
     twice = latest_line_per_video(latest_per_video_day(typed)).select("video_id", *columns)
     assert plan(once, capsys).count("Exchange hashpartitioning") == 1
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_candidates_start_from_stored_title_words(spark, capsys):
+    titles = spark.createDataFrame([("a", "one two three"), ("b", "Three two one"), ("c", "one two three four"), ("d", "x y z")],
+                                   "video_id string, title string")
+    found = near_duplicate_pairs(titles)
+    text = plan(found, capsys)
+    assert "FileScan parquet" in text and "ExistingRDD" not in text and "LocalTableScan" not in text
+    assert {("a", "b", 1.0), ("a", "c", 0.75), ("b", "c", 0.75)} >= set(map(tuple, found.collect())) >= {("a", "b", 1.0)}

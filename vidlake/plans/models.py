@@ -55,19 +55,18 @@ def near_duplicate_pairs(titles: DataFrame, threshold: float = 0.7, bands: int =
     Videos with identical word sets are paired directly (similarity 1).
     """
     keyed = with_normalized_key(titles, "title", "title_key")
-    sets = (keyed.select("video_id", F.array_sort(title_words(F.col("title_key"))).alias("words"))
-            .where(F.size("words") >= min_words))
+    sets = sinks.written(keyed.select("video_id", F.array_sort(title_words(F.col("title_key"))).alias("words"))
+                         .where(F.size("words") >= min_words), "title-words")
     # Identical word sets are hashed once: LSH runs on one representative per distinct set.
-    groups = sets.groupBy("words").agg(F.min("video_id").alias("rep"))
-    members = sets.join(groups, "words").select("video_id", "rep")
-    banded = groups.select("rep", "words", F.posexplode(minhash_bands(F.col("words"), bands, rows))
-                           .alias("band", "bucket"))
+    groups = sinks.written(sets.groupBy("words").agg(F.min("video_id").alias("rep")), "distinct-titles")
+    members = sinks.written(sets.join(groups, "words").select("video_id", "rep"), "title-members")
+    # Only ids go through the buckets; the word sets join the distinct candidates afterwards.
+    banded = sinks.written(groups.select("rep", F.explode(minhash_bands(F.col("words"), bands, rows)).alias("bucket")), "title-buckets")
     a, b = banded.alias("a"), banded.alias("b")
-    cand = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                   & (F.col("a.rep") < F.col("b.rep")))
-            .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b"),
-                    F.col("a.words").alias("wa"), F.col("b.words").alias("wb"))
-            .dropDuplicates(["rep_a", "rep_b"]))
+    pairs = (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.rep") < F.col("b.rep")))
+             .select(F.col("a.rep").alias("rep_a"), F.col("b.rep").alias("rep_b")).distinct())
+    cand = (pairs.join(groups.select(F.col("rep").alias("rep_a"), F.col("words").alias("wa")), "rep_a")
+            .join(groups.select(F.col("rep").alias("rep_b"), F.col("words").alias("wb")), "rep_b"))
     jac = (F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))).cast("double")
     similar = cand.select("rep_a", "rep_b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
     ma, mb = members.alias("ma"), members.alias("mb")
