@@ -77,3 +77,12 @@ def test_the_daily_job_accounts_for_lines_and_goes_on_after_a_stop(spark, tmp_pa
     (drop / "a" / "b" / "FRvideos_2.csv").write_text(header + line(category_id="2") * 2)
     assert set(map(tuple, refresh.daily_refresh(spark, str(drop), root, "2021-08-13").collect())) == {
         ("de", 4, 3, 1, 4), ("fr", 2, 2, 0, 2)}
+
+
+def test_rewritten_days_stay_compressed_like_new_ones(spark, tmp_path):
+    path = str(tmp_path / "days")
+    rows = spark.createDataFrame([("gone", "2021-08-02"), ("kept", "2021-08-02")], "video_id string, process_date string")
+    rows.write.partitionBy("process_date").parquet(path)
+    erasure.erase_videos(spark, {"final_daily_analysis": path}, spark.createDataFrame([("gone",)], "video_id string"))
+    assert [r["video_id"] for r in spark.read.parquet(path).collect()] == ["kept"]
+    assert all(name.endswith(".zstd.parquet") for name in sinks.data_files(path, spark))
