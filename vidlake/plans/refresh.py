@@ -19,7 +19,8 @@ def drop_fingerprint(spark: SparkSession, drop: str) -> str:
     return f"{found['n']}:{found['h']}"
 
 
-def daily_refresh(spark: SparkSession, drop: str, root: str, process_date: dt.date | str | None = None) -> DataFrame:
+def daily_refresh(spark: SparkSession, drop: str, root: str, process_date: dt.date | str | None = None,
+                  glob: str = "*.csv") -> DataFrame:
     """Land, convert, clean, join and register everything below ``drop``, and account for every landed line.
 
     Each stage reads only what the one before wrote below ``root``: the landed
@@ -27,6 +28,7 @@ def daily_refresh(spark: SparkSession, drop: str, root: str, process_date: dt.da
     the snapshot of ``process_date`` (today in UTC by default). After each stage
     its number is noted, so a run that was stopped goes on where it was; a run
     for another day or a changed drop folder starts from the beginning.
+    ``glob`` picks the statistics files, as in ``land_statistics_by_region``.
 
     Returns, for each region with a landed line: raw_lines, cleaned_rows, the
     unmatched_rows that no category id fits, and snapshot_rows, counted in the
@@ -38,7 +40,7 @@ def daily_refresh(spark: SparkSession, drop: str, root: str, process_date: dt.da
     documents, note = f"{root}/landed_documents", f"{root}/last_refresh.json"
     stages = [
         lambda: landing.land_category_json(spark, drop, documents),
-        lambda: landing.land_statistics_by_region(spark, drop, tables["raw_statistics"]),
+        lambda: landing.land_statistics_by_region(spark, drop, tables["raw_statistics"], glob),
         lambda: categories.landed_categories_to_parquet(spark, documents, tables["reference_data"]),
         lambda: statistics.clean_statistics(spark, tables["raw_statistics"], tables["raw_statistics_cleaned"]),
         lambda: snapshot.daily_snapshot(spark, tables["raw_statistics_cleaned"], tables["reference_data"],
